@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taxilens.config import FILE_PROFILE, TABLE_PROFILE
+from taxilens.config import FILE_PROFILE, GREEN, TABLE_PROFILE, YELLOW
 from taxilens.operators.prepare import union_feeds, valid_trips
-from taxilens.plans import checks, reports
+from taxilens.plans import checks, incremental, pipelines, reports
 from taxilens.plans.datasets import enriched_trips
+from taxilens.session import job_dir
+from taxilens.sources import tables as sources_tables
 from taxilens.sources.feeds import TripData
 
 
@@ -272,3 +274,77 @@ def amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_zone_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lookup ids whose names differ only by case or white space."""
     return checks.near_duplicate_zone_names(TripData(spark, data_dir).zones)
+
+
+# Publishing and incremental jobs -------------------------------------------
+#
+# These write under the session's shared folder, in a folder fixed by the job
+# and the input folder, so running a job twice on the same inputs exercises
+# its rerun behaviour instead of starting from scratch.
+
+
+def _feed_roots(data: TripData) -> dict[str, str]:
+    return {YELLOW: data.path("yellow_trips"), GREEN: data.path("green_trips")}
+
+
+def publish_trip_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish trips and both table-profile reports as tables; return their row counts."""
+    data = TripData(spark, data_dir)
+    location = job_dir(spark, "publish_trip_tables", data_dir)
+    return pipelines.publish_trip_tables(
+        spark, _feed_roots(data), data.path("taxi_zones"), "taxi_trips", location
+    )
+
+
+def publish_dated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write today's zone and zone-weekday snapshots; return their row counts."""
+    data = TripData(spark, data_dir)
+    out_root = job_dir(spark, "publish_dated_reports", data_dir)
+    return pipelines.publish_dated_reports(spark, _feed_roots(data), data.path("taxi_zones"), out_root)
+
+
+def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten rows of the published trip table, in no particular order."""
+    data = TripData(spark, data_dir)
+    root = job_dir(spark, "trip_table", data_dir)
+    published = incremental.publish_trips_load(spark, root, data.feeds(), data.zones)
+    return sources_tables.preview_rows(published, 10)
+
+
+def merge_late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored yellow feed after merging its late delivery."""
+    data = TripData(spark, data_dir)
+    root = job_dir(spark, "stored_yellow", data_dir)
+    return incremental.merge_late_delivery(spark, root, data.yellow_late, "yellow_late", initial=data.yellow)
+
+
+def incremental_enriched_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published trip table after appending the late delivery's new trips."""
+    data = TripData(spark, data_dir)
+    table_root = job_dir(spark, "trip_table_incremental", data_dir)
+    yellow_root = job_dir(spark, "stored_yellow_incremental", data_dir)
+    incremental.publish_trips_load(spark, table_root, data.feeds(), data.zones)
+    if not incremental.has_load(spark, yellow_root, "initial"):
+        incremental.write_load(data.yellow, yellow_root, "initial")
+    return incremental.incremental_enriched_append(
+        spark, table_root, yellow_root, data.yellow_late, "yellow_late", data.zones
+    )
+
+
+def monthly_partitioned_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per pickup month of the month-partitioned trip dataset."""
+    root = job_dir(spark, "monthly_trips", data_dir)
+    return incremental.monthly_partitioned_trips(spark, _table(spark, data_dir), root)
+
+
+def zone_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone dimension after upserting the lookup delivery."""
+    root = job_dir(spark, "zone_dimension", data_dir)
+    return incremental.zone_dimension_upsert(spark, root, TripData(spark, data_dir).zones)
+
+
+def restated_zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone trips and revenue before and after merging the late delivery."""
+    data = TripData(spark, data_dir)
+    new_yellow = incremental.new_delivery_rows(data.yellow_late, data.yellow)
+    return incremental.restated_zone_summary(data.feeds(), data.zones, new_yellow)
