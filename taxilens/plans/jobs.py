@@ -10,10 +10,12 @@ shared folder (see :mod:`taxilens.session`) and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from taxilens.config import FILE_PROFILE, GREEN, TABLE_PROFILE, YELLOW
+from taxilens.operators import graph
 from taxilens.operators.prepare import union_feeds, valid_trips
-from taxilens.plans import checks, incremental, pipelines, reports
+from taxilens.plans import checks, estimates, incremental, pipelines, reports
 from taxilens.plans.datasets import enriched_trips
 from taxilens.session import job_dir
 from taxilens.sources import tables as sources_tables
@@ -348,3 +350,65 @@ def restated_zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     data = TripData(spark, data_dir)
     new_yellow = incremental.new_delivery_rows(data.yellow_late, data.yellow)
     return incremental.restated_zone_summary(data.feeds(), data.zones, new_yellow)
+
+
+# Trip graph -----------------------------------------------------------------
+
+
+def _trip_graph(spark: SparkSession, data_dir: str):
+    trips = valid_trips(TripData(spark, data_dir).feeds()).select("PULocationID", "DOLocationID")
+    return graph.trip_nodes(trips), graph.trip_edges(trips)
+
+
+def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of zone ids in the trip graph, edges weighted by trips."""
+    nodes, edges = _trip_graph(spark, data_dir)
+    ranks = graph.pagerank(nodes, edges)
+    return ranks.select(F.col("node").alias("location_id"), "rank")
+
+
+def zone_connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected components of the undirected trip graph, labelled by smallest id."""
+    nodes, edges = _trip_graph(spark, data_dir)
+    labels = graph.connected_components(nodes, edges)
+    return labels.select(F.col("node").alias("location_id"), F.col("label").alias("component_id"))
+
+
+def zone_hop_distance(spark: SparkSession, data_dir: str, source: int = 140) -> DataFrame:
+    """Fewest trip hops from zone ``source`` to every reachable zone id."""
+    nodes, edges = _trip_graph(spark, data_dir)
+    hops = graph.hop_distances(nodes, edges, source)
+    return hops.select(F.col("node").alias("location_id"), F.col("hops").cast("int").alias("hops"))
+
+
+# Estimates and samples ------------------------------------------------------
+
+
+def approx_distinct_dropoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup zone: estimated distinct dropoff ids."""
+    return estimates.approx_distinct_dropoffs(_table(spark, data_dir))
+
+
+def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup zone: approximate median and 90th percentile fare."""
+    return estimates.approx_fare_quantiles(_table(spark, data_dir))
+
+
+def approx_duration_percentiles_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup hour: approximate median and 95th percentile duration."""
+    return estimates.approx_duration_percentiles_by_hour(_table(spark, data_dir))
+
+
+def approx_top_pickup_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent pickup ids of the raw merged feeds."""
+    return estimates.top_pickup_ids(union_feeds(TripData(spark, data_dir).feeds()))
+
+
+def sample_trips_by_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible one percent Bernoulli sample of the enriched trips."""
+    return estimates.sample_trips(_table(spark, data_dir))
+
+
+def approx_zone_counts_from_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup zone: trips estimated from a one percent sample."""
+    return estimates.zone_counts_from_sample(_table(spark, data_dir))
