@@ -67,7 +67,12 @@ enriched_file AS (
 
 def reference_sql(name: str) -> str:
     """The full DuckDB statement for one report, shared relations included."""
-    body = resources.files(__package__).joinpath(f"{name}.sql").read_text().strip().rstrip(";")
+    return reference_sql_text(resources.files(__package__).joinpath(f"{name}.sql").read_text())
+
+
+def reference_sql_text(text: str) -> str:
+    """Prefix a statement with the shared relations it may use."""
+    body = text.strip().rstrip(";")
     if body[:4].upper() == "WITH":
         return f"WITH {TRIP_BASE_SQL},{body[4:]}"
     return f"WITH {TRIP_BASE_SQL}\n{body}"

@@ -14,7 +14,8 @@ def read_zone_csv(spark: SparkSession, path: str, infer_types: bool = True) -> D
     """Read a zone lookup CSV with a header row.
 
     Quoted fields may hold commas; an empty field reads as null and any other
-    text, such as ``N/A``, stays text.
+    text, such as ``N/A``, stays text.  Spaces around a name are kept: names
+    differing only by a trailing space are distinct zones.
     """
     return (
         spark.read.option("header", "true")
@@ -22,6 +23,8 @@ def read_zone_csv(spark: SparkSession, path: str, infer_types: bool = True) -> D
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", "false")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 
