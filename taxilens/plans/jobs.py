@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from taxilens.config import FILE_PROFILE, GREEN, TABLE_PROFILE, YELLOW
 from taxilens.operators import graph
 from taxilens.operators.prepare import union_feeds, valid_trips
-from taxilens.plans import checks, estimates, incremental, pipelines, reports
+from taxilens.plans import analytics, checks, estimates, incremental, models, pipelines, reports
 from taxilens.plans.datasets import enriched_trips
 from taxilens.session import job_dir
 from taxilens.sources import tables as sources_tables
@@ -412,3 +412,36 @@ def sample_trips_by_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_zone_counts_from_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pickup zone: trips estimated from a one percent sample."""
     return estimates.zone_counts_from_sample(_table(spark, data_dir))
+
+
+# Learned estimates ----------------------------------------------------------
+
+
+def tip_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted tips of card-paid trips in the held-out month."""
+    return models.tip_prediction(_table(spark, data_dir))
+
+
+def fare_estimation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated fares of trips in the held-out month."""
+    return models.fare_estimation(_table(spark, data_dir))
+
+
+def trip_duration_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted durations of trips in the held-out month."""
+    return models.trip_duration_prediction(_table(spark, data_dir))
+
+
+def zone_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup zones grouped by demand profile and fare level (k-means, k=6)."""
+    return analytics.zone_clusters(_table(spark, data_dir))
+
+
+def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly pickups per zone forecast for the week after the reporting period."""
+    return analytics.zone_demand_forecast(_table(spark, data_dir))
+
+
+def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid trip scored against the typical trip of its route."""
+    return analytics.trip_anomaly_scores(_table(spark, data_dir))
