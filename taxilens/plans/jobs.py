@@ -18,6 +18,7 @@ from taxilens.operators.prepare import union_feeds, valid_trips
 from taxilens.plans import analytics, checks, estimates, incremental, models, pipelines, reports
 from taxilens.plans.datasets import enriched_trips
 from taxilens.session import job_dir
+from taxilens.streaming import pipelines as streaming
 from taxilens.sources import tables as sources_tables
 from taxilens.sources.feeds import TripData
 
@@ -445,3 +446,64 @@ def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid trip scored against the typical trip of its route."""
     return analytics.trip_anomaly_scores(_table(spark, data_dir))
+
+
+# Streaming jobs -------------------------------------------------------------
+#
+# The delivery folder serves as the landing folder; each feed is the stream of
+# files matching its table name.  Checkpoints and outputs sit in the job's
+# shared folder, so a second run resumes from the checkpoint and adds nothing.
+
+
+def _streams(spark: SparkSession, data_dir: str, names: dict[str, str]) -> dict[str, DataFrame]:
+    return {label: streaming.feed_stream(spark, data_dir, f"{table}.parquet") for label, table in names.items()}
+
+
+_FLEETS = {YELLOW: "yellow_trips", GREEN: "green_trips"}
+
+
+def stream_enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips enriched as they arrive and appended to the trip table."""
+    root = job_dir(spark, "stream_enrich_trips", data_dir)
+    return streaming.stream_enrich_trips(
+        spark, _streams(spark, data_dir, _FLEETS), TripData(spark, data_dir).zones, f"{root}/out", f"{root}/checkpoint"
+    )
+
+
+def stream_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running trips and revenue per pickup zone and fleet."""
+    root = job_dir(spark, "stream_zone_counts", data_dir)
+    return streaming.stream_zone_counts(
+        spark, _streams(spark, data_dir, _FLEETS), TripData(spark, data_dir).zones, f"{root}/out", f"{root}/checkpoint"
+    )
+
+
+def stream_dedup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yellow feed and its late delivery with every record seen before dropped."""
+    root = job_dir(spark, "stream_dedup_trips", data_dir)
+    feeds = _streams(spark, data_dir, {"trips": "yellow_trips", "late": "yellow_late"})
+    return streaming.stream_dedup_trips(spark, list(feeds.values()), f"{root}/out", f"{root}/checkpoint")
+
+
+def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue of valid trips per fleet and pickup hour, over streams."""
+    root = job_dir(spark, "stream_hourly_revenue", data_dir)
+    return streaming.stream_hourly_revenue(
+        spark, _streams(spark, data_dir, _FLEETS), f"{root}/out", f"{root}/checkpoint"
+    )
+
+
+def stream_windowed_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifteen-minute pickup windows per zone, finalised by the watermark."""
+    root = job_dir(spark, "stream_windowed_trip_counts", data_dir)
+    return streaming.stream_windowed_trip_counts(
+        spark, _streams(spark, data_dir, _FLEETS), TripData(spark, data_dir).zones, f"{root}/out", f"{root}/checkpoint"
+    )
+
+
+def stream_late_trip_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips split into on-time and late records against the stream's watermark."""
+    root = job_dir(spark, "stream_late_trip_side_output", data_dir)
+    return streaming.stream_late_trip_side_output(
+        spark, _streams(spark, data_dir, _FLEETS), TripData(spark, data_dir).zones, f"{root}/out", f"{root}/checkpoint"
+    )
