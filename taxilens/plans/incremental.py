@@ -14,9 +14,8 @@ its own folder, written with ``overwrite``:
 * the zone dimension is kept as numbered snapshots; an upsert writes the next
   snapshot and readers take the newest complete one.
 
-Row equality for deliveries is whole-row, nulls equal, through ``subtract``
-(``EXCEPT DISTINCT``), which Spark plans as a null-safe anti-join: one shuffle
-of both sides keyed by the row.
+Row equality for deliveries is whole-row, nulls equal: one aggregation keyed
+by the row over both sides, so repeated rows collapse before the shuffle.
 """
 
 from __future__ import annotations
@@ -71,8 +70,21 @@ def write_load(df: DataFrame, root: str, load_id: str) -> str:
 
 
 def new_delivery_rows(delivery: DataFrame, stored: DataFrame) -> DataFrame:
-    """Distinct delivery rows equal to no stored row (nulls equal)."""
-    return delivery.select(*stored.columns).subtract(stored)
+    """Distinct delivery rows equal to no stored row (nulls equal).
+
+    Written as one aggregation over the tagged union of both sides rather
+    than ``subtract``: ``subtract`` becomes an anti-join that shuffles every
+    stored row by its value, so a row repeated across a third of the store
+    would land in one task.  Grouping by the row collapses repeats on each
+    partition before the single shuffle, and grouping treats nulls (and NaN)
+    as equal, as whole-row equality requires.
+    """
+    columns = stored.columns
+    tagged = delivery.select(*columns).withColumn("_stored", F.lit(False)).unionByName(
+        stored.withColumn("_stored", F.lit(True))
+    )
+    seen = tagged.groupBy(*columns).agg(F.max("_stored").alias("_seen"))
+    return seen.where(~F.col("_seen")).drop("_seen")
 
 
 def merge_late_delivery(

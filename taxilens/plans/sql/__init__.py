@@ -73,6 +73,8 @@ def reference_sql(name: str) -> str:
 def reference_sql_text(text: str) -> str:
     """Prefix a statement with the shared relations it may use."""
     body = text.strip().rstrip(";")
+    if body[:14].upper() == "WITH RECURSIVE":
+        return f"WITH RECURSIVE {TRIP_BASE_SQL},{body[14:]}"
     if body[:4].upper() == "WITH":
         return f"WITH {TRIP_BASE_SQL},{body[4:]}"
     return f"WITH {TRIP_BASE_SQL}\n{body}"
