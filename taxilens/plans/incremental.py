@@ -246,3 +246,37 @@ def restated_zone_summary(feeds: dict[str, DataFrame], zones: DataFrame, new_yel
         F.sum(F.when(old, F.col("total_amount"))).alias("revenue_before"),
         F.sum("total_amount").alias("revenue_after"),
     )
+
+
+def late_delivery_summary(stored: DataFrame, delivery: DataFrame, source: str) -> DataFrame:
+    """Profile of a late delivery against the stored feed, before merging it.
+
+    One row: the delivery's rows, its distinct rows, rows resent (equal to a
+    stored row), distinct rows that are new, repeats inside the delivery, and
+    its pickup range with the count of pickups before the reporting period.
+    One aggregation keyed by the row over both sides, then one small total.
+    """
+    columns = stored.columns
+    tagged = delivery.select(*columns).withColumn("_in_delivery", F.lit(1)).unionByName(
+        stored.withColumn("_in_delivery", F.lit(0))
+    )
+    per_row = (
+        tagged.groupBy(*columns)
+        .agg(F.sum("_in_delivery").alias("_copies"), F.min("_in_delivery").alias("_stored_flag"))
+        .where(F.col("_copies") > 0)
+    )
+    stored_too = F.col("_stored_flag") == 0
+    start = F.lit(config.PERIOD_START).cast("timestamp_ntz")
+    return per_row.agg(
+        F.lit(source).alias("source"),
+        F.sum("_copies").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.coalesce(F.sum(F.when(stored_too, F.col("_copies"))), F.lit(0)).alias("resent_rows"),
+        F.count_if(~stored_too).alias("new_distinct_rows"),
+        (F.sum("_copies") - F.count(F.lit(1))).alias("repeats_in_delivery"),
+        F.min("tpep_pickup_datetime").alias("min_pickup"),
+        F.max("tpep_pickup_datetime").alias("max_pickup"),
+        F.sum(F.when(F.col("tpep_pickup_datetime") < start, F.col("_copies")).otherwise(0)).alias(
+            "pickups_before_period"
+        ),
+    )

@@ -507,3 +507,9 @@ def stream_late_trip_side_output(spark: SparkSession, data_dir: str) -> DataFram
     return streaming.stream_late_trip_side_output(
         spark, _streams(spark, data_dir, _FLEETS), TripData(spark, data_dir).zones, f"{root}/out", f"{root}/checkpoint"
     )
+
+
+def late_delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resent, new and repeated rows of the late yellow delivery, and its pickup range."""
+    data = TripData(spark, data_dir)
+    return incremental.late_delivery_summary(data.yellow, data.yellow_late, "yellow_late")
