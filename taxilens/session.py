@@ -34,13 +34,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+# Part of every job folder's key.  Bump it whenever a job's output layout or
+# streaming state schema changes, so folders written by an older layout are
+# never resumed by code that cannot read them.
+LAYOUT_VERSION = "2"
+
+
 def job_dir(spark: SparkSession, job: str, *keys: str) -> str:
     """A stable folder for one job over one set of inputs.
 
     The same job over the same inputs always gets the same folder, so a rerun
     finds what an earlier run published and can prove it changes nothing.
     """
-    digest = hashlib.sha1("\x00".join(keys).encode()).hexdigest()[:12]
+    digest = hashlib.sha1("\x00".join((LAYOUT_VERSION, *keys)).encode()).hexdigest()[:12]
     return _join(shared_root(spark), "taxilens", job, digest)
 
 
