@@ -52,9 +52,10 @@ def pagerank(
     has uniform teleport and dangling terms, so it is proportional to the
     solution of ``x = 1/N + d * sum x(u) w(u,v)/W(u)``.  Iterating that form
     needs no global sum per step (only a join and a per-node aggregation);
-    the ranks are ``x`` normalised to sum to 1.  Iteration stops when the
-    largest relative change of the normalised vector over ``check_every``
-    steps falls below ``tolerance``.  The node vector is broadcast into the
+    the ranks are ``x`` normalised to sum to 1.  Iteration runs in blocks of
+    ``check_every`` steps, with a known-rate extrapolation between blocks
+    (see :func:`_extrapolate`), and stops when the largest relative change of
+    the normalised vector over a block falls below ``tolerance``.  The node vector is broadcast into the
     edge join when its counted size is within ``max_broadcast_nodes``;
     otherwise the join shuffles.  Returns ``(node, rank)``.
     """
@@ -63,33 +64,62 @@ def pagerank(
     if n == 0:
         return nodes.withColumn("rank", F.lit(0.0))
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    links = _cut(
-        edges.join(out_weight, "src").select("src", "dst", (F.lit(damping) * F.col("w") / F.col("out_w")).alias("p"))
+    weighted = edges.join(out_weight, "src").select(
+        "src", "dst", (F.lit(damping) * F.col("w") / F.col("out_w")).alias("p")
     )
+    # A zero-weight self link per node makes every node a destination, so a
+    # step is one join and one aggregation with no join back to the nodes.
+    anchors = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p"))
+    links = _cut(weighted.unionByName(anchors))
     base = F.lit(1.0 / n)
     spread = F.broadcast if n <= max_broadcast_nodes else (lambda df: df)
+
+    def step(x: DataFrame) -> DataFrame:
+        return (
+            links.join(spread(x.select(F.col("node").alias("src"), "x")), "src")
+            .groupBy(F.col("dst").alias("node"))
+            .agg((base + F.sum(F.col("x") * F.col("p"))).alias("x"))
+        )
+
     x = _cut(nodes.select("node", base.alias("x")))
-    iteration = 0
+    iteration, block, extrapolate, last_change = 0, 0, True, float("inf")
     while iteration < max_iterations:
         previous = x
-        for _ in range(check_every):
-            flow = (
-                links.join(spread(x.select(F.col("node").alias("src"), "x")), "src")
-                .groupBy(F.col("dst").alias("node"))
-                .agg(F.sum(F.col("x") * F.col("p")).alias("inflow"))
-            )
-            x = nodes.join(flow, "node", "left").select(
-                "node", (base + F.coalesce("inflow", F.lit(0.0))).alias("x")
-            )
-            iteration += 1
+        for _ in range(check_every - 1):
+            x = step(x)
+        before_last, x = x, step(x)
+        iteration += check_every
+        block += 1
+        if extrapolate and block >= 2:
+            x = _extrapolate(x, before_last, damping)
         x = _cut(x)
         change = _normalised_change(x, previous)
-        if change is not None and change < tolerance:
+        if change is None or change < tolerance:
             break
+        if change > last_change:
+            extrapolate = False
+        last_change = change
     total = x.select(F.sum("x")).scalar()
     return x.select("node", (F.col("x") / total).alias("rank"))
 
 
+def _extrapolate(x: DataFrame, before: DataFrame, damping: float) -> DataFrame:
+    """Remove the error part that shrinks by exactly ``damping`` per step.
+
+    Components of the error on closed groups of zones (eigenvalue 1 of the
+    transition matrix) decay by exactly the damping factor each iteration,
+    which is what makes plain iteration slow on a reducible trip graph.
+    Knowing that rate, ``x + (x - before) * d / (1 - d)`` cancels them.  It
+    enlarges faster-decaying parts, which the following iterations damp; the
+    caller stops extrapolating if a block ever ends with a larger change.
+    """
+    gain = damping / (1.0 - damping)
+    prior = before.select("node", F.col("x").alias("_before"))
+    return x.join(prior, "node").select(
+        "node", (F.col("x") + (F.col("x") - F.col("_before")) * F.lit(gain)).alias("x")
+    )
+
+
 def _normalised_change(x: DataFrame, previous: DataFrame) -> float | None:
     """Largest relative difference between two vectors, each scaled to sum 1."""
     a = x.select("node", (F.col("x") / F.sum("x").over(Window.partitionBy())).alias("a"))
