@@ -65,12 +65,12 @@ enriched_file AS (
 """
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """The full DuckDB statement for one report, shared relations included."""
-    return reference_sql_text(resources.files(__package__).joinpath(f"{name}.sql").read_text())
+    return with_trip_relations(resources.files(__package__).joinpath(f"{name}.sql").read_text())
 
 
-def reference_sql_text(text: str) -> str:
+def with_trip_relations(text: str) -> str:
     """Prefix a statement with the shared relations it may use."""
     body = text.strip().rstrip(";")
     if body[:14].upper() == "WITH RECURSIVE":
@@ -80,9 +80,9 @@ def reference_sql_text(text: str) -> str:
     return f"WITH {TRIP_BASE_SQL}\n{body}"
 
 
-def reference_queries() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     """Every report that has a SQL statement, by name."""
     names = sorted(
         p.name[: -len(".sql")] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")
     )
-    return {name: reference_sql(name) for name in names}
+    return {name: sql_statement(name) for name in names}

@@ -11,14 +11,14 @@ import math
 import pytest
 
 from taxilens.plans import jobs
-from taxilens.plans.sql import reference_sql_text
+from taxilens.plans.sql import with_trip_relations
 from tests.support import data_dir, duckdb_result
 
 SCALES = ["sf0.01", "odd"]
 
 
 def _exact(sql: str, folder: str) -> dict:
-    return {r[0]: r[1:] for r in duckdb_result(reference_sql_text(sql), folder).rows}
+    return {r[0]: r[1:] for r in duckdb_result(with_trip_relations(sql), folder).rows}
 
 
 @pytest.mark.parametrize("scale", SCALES)
@@ -53,7 +53,7 @@ def _rank_ok(values: list[float], estimate: float, p: float, tol: float = 0.01)
 def test_approx_fare_quantiles(spark, scale):
     folder = data_dir(scale)
     rows = duckdb_result(
-        reference_sql_text("SELECT tpep_pickup_zone, list(fare_amount) FROM enriched_table GROUP BY 1"), folder
+        with_trip_relations("SELECT tpep_pickup_zone, list(fare_amount) FROM enriched_table GROUP BY 1"), folder
     ).rows
     values = {zone: [v for v in fares if v is not None] for zone, fares in rows}
     got = {r[0]: (r[1], r[2]) for r in jobs.approx_fare_quantiles(spark, folder).collect()}
@@ -71,7 +71,7 @@ def test_approx_fare_quantiles(spark, scale):
 def test_approx_duration_percentiles(spark, scale):
     folder = data_dir(scale)
     rows = duckdb_result(
-        reference_sql_text("SELECT pickup_hour, count(*), list(duration_min) FROM enriched_table GROUP BY 1"), folder
+        with_trip_relations("SELECT pickup_hour, count(*), list(duration_min) FROM enriched_table GROUP BY 1"), folder
     ).rows
     got = {r[0]: r[1:] for r in jobs.approx_duration_percentiles_by_hour(spark, folder).collect()}
     assert set(got) == {r[0] for r in rows}
@@ -85,7 +85,7 @@ def test_approx_duration_percentiles(spark, scale):
 def test_approx_top_pickup_ids(spark, scale):
     folder = data_dir(scale)
     counts = _exact("SELECT PULocationID, count(*) FROM unified WHERE PULocationID IS NOT NULL GROUP BY 1", folder)
-    total = duckdb_result(reference_sql_text("SELECT count(*) FROM unified"), folder).rows[0][0]
+    total = duckdb_result(with_trip_relations("SELECT count(*) FROM unified"), folder).rows[0][0]
     ordered = sorted((c for (c,) in counts.values()), reverse=True)
     c10 = ordered[min(9, len(ordered) - 1)]
     got = {r[0]: r[1] for r in jobs.approx_top_pickup_ids(spark, folder).collect()}

@@ -9,20 +9,20 @@ import pytest
 
 from taxilens.operators import graph
 from taxilens.plans import jobs
-from taxilens.plans.sql import reference_sql_text
+from taxilens.plans.sql import with_trip_relations
 from tests.support import data_dir, duckdb_result
 
 
 def _edges(folder: str):
     rows = duckdb_result(
-        reference_sql_text(
+        with_trip_relations(
             "SELECT PULocationID, DOLocationID, count(*) FROM valid "
             "WHERE PULocationID IS NOT NULL AND DOLocationID IS NOT NULL GROUP BY ALL"
         ),
         folder,
     ).rows
     nodes = duckdb_result(
-        reference_sql_text(
+        with_trip_relations(
             "SELECT PULocationID FROM valid WHERE PULocationID IS NOT NULL "
             "UNION SELECT DOLocationID FROM valid WHERE DOLocationID IS NOT NULL"
         ),

@@ -110,6 +110,7 @@ def test_zone_dimension_upsert(spark, scratch):
     assert first.count() == zones.select("LocationID").distinct().count()
     twice = incremental.zone_dimension_upsert(spark, root, zones)
     assert _rows(twice) == _rows(first)
+    # A made-up second delivery: one renamed zone and one new id.
     change = spark.createDataFrame([(1, "B", "Renamed", "Core Zone"), (9999, "B", "New", "Core Zone")], zones.schema)
     after = {r["LocationID"]: r["Zone"] for r in incremental.zone_dimension_upsert(spark, root, change).collect()}
     assert after[1] == "Renamed" and after[9999] == "New"

@@ -9,10 +9,10 @@ from __future__ import annotations
 import pytest
 
 from taxilens.plans import jobs
-from taxilens.plans.sql import reference_queries
+from taxilens.plans.sql import sql_statements
 from tests.support import assert_same_rows, data_dir, duckdb_result
 
-STATEMENTS = reference_queries()
+STATEMENTS = sql_statements()
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
