@@ -30,6 +30,23 @@ def with_reject_reasons(unified: DataFrame, duration_col: str = "duration_min")
     return df.withColumn("reject_reasons", F.filter(F.array(*reasons), lambda r: r.isNotNull()))
 
 
+def write_quarantine(spark: SparkSession, unified: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Write valid trips and rejected rows in one pass; return both as read back.
+
+    Every raw row is tagged with its broken rules and written once, partitioned
+    by ``status`` (``valid`` or ``rejected``), so the feeds are scanned a single
+    time for both tables and kept plus rejected always equals the input.
+    Rewriting replaces both tables.
+    """
+    tagged = with_reject_reasons(unified)
+    status = F.when(F.size("reject_reasons") == 0, F.lit("valid")).otherwise(F.lit("rejected"))
+    tagged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(root)
+    stored = spark.read.parquet(root)
+    valid = stored.where(F.col("status") == "valid").drop("status", "reject_reasons")
+    rejected = stored.where(F.col("status") == "rejected").drop("status")
+    return valid, rejected
+
+
 def split_valid_and_rejected(unified: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The valid trips and the quarantined rows (with their reasons).
 

@@ -210,7 +210,8 @@ def zone_dimension_upsert(spark: SparkSession, root: str, delivery: DataFrame) -
 
     Ids in the delivery take its values (identical repeated rows collapse);
     ids absent from it keep their row.  The result is written as the next
-    snapshot, so readers never see a half-written dimension.
+    snapshot, so readers never see a half-written dimension; a delivery that
+    changes nothing writes no snapshot.
     """
     incoming = delivery.select(
         F.col("LocationID").try_cast("bigint").alias("LocationID"), "Borough", "Zone", "service_zone"
@@ -221,6 +222,9 @@ def zone_dimension_upsert(spark: SparkSession, root: str, delivery: DataFrame) -
     else:
         kept = current.join(incoming.select("LocationID"), "LocationID", "left_anti")
         merged = kept.unionByName(incoming)
+        unchanged = merged.exceptAll(current).limit(1).count() == 0 and current.exceptAll(merged).limit(1).count() == 0
+        if unchanged:
+            return current
     snaps = _snapshots(spark, root)
     nxt = (snaps[-1] + 1) if snaps else 1
     path = f"{root.rstrip('/')}/{SNAPSHOT}={nxt:08d}"

@@ -225,8 +225,9 @@ def borough_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected raw rows with the rules each one broke."""
-    _, rejected = checks.split_valid_and_rejected(union_feeds(TripData(spark, data_dir).feeds()))
+    """Write the valid-trip and quarantine tables; return the quarantined rows."""
+    root = job_dir(spark, "quarantine", data_dir)
+    _, rejected = checks.write_quarantine(spark, union_feeds(TripData(spark, data_dir).feeds()), root)
     return rejected
 
 

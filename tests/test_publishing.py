@@ -110,8 +110,22 @@ def test_zone_dimension_upsert(spark, scratch):
     assert first.count() == zones.select("LocationID").distinct().count()
     twice = incremental.zone_dimension_upsert(spark, root, zones)
     assert _rows(twice) == _rows(first)
+    assert len(list_subfolders(spark, root)) == 1
     # A made-up second delivery: one renamed zone and one new id.
     change = spark.createDataFrame([(1, "B", "Renamed", "Core Zone"), (9999, "B", "New", "Core Zone")], zones.schema)
     after = {r["LocationID"]: r["Zone"] for r in incremental.zone_dimension_upsert(spark, root, change).collect()}
     assert after[1] == "Renamed" and after[9999] == "New"
     assert len(after) == first.count() + 1
+
+
+def test_quarantine_tables(spark, scratch):
+    from taxilens.operators.prepare import union_feeds
+    from taxilens.plans import checks
+
+    unified = union_feeds(TripData(spark, data_dir("odd")).feeds())
+    valid, rejected = checks.write_quarantine(spark, unified, os.path.join(scratch, "quarantine"))
+    assert valid.count() + rejected.count() == unified.count()
+    assert rejected.where(F.size("reject_reasons") == 0).count() == 0
+    expected_valid = unified.count() - rejected.count()
+    assert valid.count() == expected_valid
+    assert "reject_reasons" not in valid.columns and "duration_min" in valid.columns
