@@ -71,41 +71,34 @@ def outside_period(ts: str = "tpep_pickup_datetime"):
 
 
 def trip_quality_report(unified: DataFrame, zones: DataFrame) -> DataFrame:
-    """Per fleet: raw rows, failures per rule, kept rows, repeats and other problems."""
+    """Per fleet: raw rows, failures per rule, kept rows, repeats and other problems.
+
+    Every check is a function of the row's own values, so one aggregation
+    keyed by the whole row (copies collapse before the shuffle) yields both the
+    distinct-row count and, weighted by copies, every other count; a second,
+    tiny aggregation totals them per fleet.  The feeds are scanned once.
+    """
     broken = validity_checks("duration_min")
     ids = bounded_broadcast(
         zones.select(F.col("LocationID").try_cast("bigint").alias("_known")).where(F.col("_known").isNotNull()).distinct()
     )
-    df = unified.withColumn("duration_min", duration_minutes())
-    df = df.join(ids, df["PULocationID"] == ids["_known"], "left")
-    counts = df.groupBy("taxi_type").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(broken["distance"]).alias("failed_distance"),
-        F.count_if(broken["fare"]).alias("failed_fare"),
-        F.count_if(broken["duration"]).alias("failed_duration"),
-        F.count_if(~(broken["distance"] | broken["fare"] | broken["duration"])).alias("kept"),
-        F.count_if(F.col("_known").isNull()).alias("unknown_pickup_zone"),
-        F.count_if(F.coalesce(F.col("total_amount") < 0, F.lit(False))).alias("negative_total"),
-        F.count_if(outside_period()).alias("outside_period"),
-    )
-    distinct_rows = (
-        unified.select("taxi_type", *config.FEED_COLUMNS)
-        .distinct()
-        .groupBy("taxi_type")
-        .agg(F.count(F.lit(1)).alias("_distinct"))
-    )
-    report = counts.join(distinct_rows, "taxi_type", "left")
-    return report.select(
-        "taxi_type",
-        "rows",
-        "failed_distance",
-        "failed_fare",
-        "failed_duration",
-        "kept",
-        (F.col("rows") - F.col("_distinct")).alias("extra_copies"),
-        "unknown_pickup_zone",
-        "negative_total",
-        "outside_period",
+    rows = unified.groupBy("taxi_type", *config.FEED_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = rows.join(ids, rows["PULocationID"] == ids["_known"], "left").withColumn("duration_min", duration_minutes())
+    copies = F.col("_copies")
+
+    def weighted(predicate):
+        return F.sum(F.when(F.coalesce(predicate, F.lit(False)), copies).otherwise(0))
+
+    return rows.groupBy("taxi_type").agg(
+        F.sum(copies).alias("rows"),
+        weighted(broken["distance"]).alias("failed_distance"),
+        weighted(broken["fare"]).alias("failed_fare"),
+        weighted(broken["duration"]).alias("failed_duration"),
+        weighted(~(broken["distance"] | broken["fare"] | broken["duration"])).alias("kept"),
+        (F.sum(copies) - F.count(F.lit(1))).alias("extra_copies"),
+        weighted(F.col("_known").isNull()).alias("unknown_pickup_zone"),
+        weighted(F.col("total_amount") < 0).alias("negative_total"),
+        weighted(outside_period()).alias("outside_period"),
     )
 
 

@@ -134,9 +134,18 @@ def zone_weekday_pivot(enriched: DataFrame) -> DataFrame:
 
 
 def distinct_dropoffs_per_zone(enriched: DataFrame) -> DataFrame:
-    """Per pickup zone: trips and exact distinct dropoff ids and dropoff names."""
-    return enriched.groupBy("tpep_pickup_zone").agg(
-        F.count(F.lit(1)).alias("trips"),
+    """Per pickup zone: trips and exact distinct dropoff ids and dropoff names.
+
+    Trips are first reduced to one row per (pickup zone, dropoff id, dropoff
+    name) with partial aggregation; the two distinct counts (which Spark
+    evaluates by expanding each input row once per distinct column) then run
+    on those few rows instead of on every trip.
+    """
+    combos = enriched.groupBy("tpep_pickup_zone", "DOLocationID", "tpep_dropoff_zone").agg(
+        F.count(F.lit(1)).alias("_trips")
+    )
+    return combos.groupBy("tpep_pickup_zone").agg(
+        F.sum("_trips").alias("trips"),
         F.count_distinct("DOLocationID").alias("distinct_dropoff_ids"),
         F.count_distinct("tpep_dropoff_zone").alias("distinct_dropoff_zones"),
     )
