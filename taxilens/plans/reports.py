@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from taxilens import config
 from taxilens.config import FILE_PROFILE, TABLE_PROFILE, Profile
 from taxilens.functions import count_where, pickup_date, pickup_month, share_where, week_start
+from taxilens.session import ensure_checkpoint_dir
 
 WEEKDAYS_SHORT = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 
@@ -306,9 +307,13 @@ def high_fare_rule_comparison(enriched: DataFrame, threshold: float = config.HIG
 def _top_with_ties(df: DataFrame, value: str, n: int, rank_name: str) -> DataFrame:
     """Rows whose rank by ``value`` (descending, nulls last) is at most ``n``.
 
-    The cut value comes from a top-n (per-partition top-n, then one small
-    merge); only rows at or above it reach the ranking window.
+    ``df`` is an aggregate; it is checkpointed once so the cut and the
+    ranking read it instead of recomputing it from the trips.  The cut value
+    comes from a top-n (per-partition top-n, then one small merge); only rows
+    at or above it reach the ranking window.
     """
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
     cut = df.where(F.col(value).isNotNull()).orderBy(F.desc(value)).limit(n).select(F.min(value))
     kept = df.where((F.col(value) >= cut.scalar()) | F.col(value).isNull())
     ranked = kept.withColumn(rank_name, F.rank().over(Window.orderBy(F.desc_nulls_last(value))))
