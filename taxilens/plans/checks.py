@@ -289,3 +289,47 @@ def near_duplicate_zone_names(zones: DataFrame) -> DataFrame:
     b = named.select(F.col("id").alias("id_b"), F.col("zone").alias("zone_b"), "normal_form")
     pairs = a.join(b, "normal_form").where((F.col("id_a") < F.col("id_b")) & (F.col("zone_a") != F.col("zone_b")))
     return pairs.select("id_a", "id_b", "zone_a", "zone_b", "normal_form").distinct()
+
+
+def enrichment_audit(unified: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per fleet: how raw rows become rows of the enriched trip dataset.
+
+    raw_rows, valid_trips (rows passing every rule), enriched_rows (valid trips
+    times their pickup and dropoff lookup matches, at least one each),
+    lookup_extra_rows (enriched_rows minus valid_trips, added by repeated
+    lookup rows) and the enriched rows left without a pickup or dropoff zone
+    name.  One pass over the feeds: lookup match counts per id are a small
+    broadcast table (one row per lookup id).
+    """
+    per_id = zones.select(F.col("LocationID").try_cast("bigint").alias("_id"), "Zone").where(F.col("_id").isNotNull())
+    matches = bounded_broadcast(
+        per_id.groupBy("_id").agg(
+            F.count(F.lit(1)).alias("_matches"), F.count_if(F.col("Zone").isNotNull()).alias("_named")
+        )
+    )
+    pu = matches.select(F.col("_id").alias("_pu"), F.col("_matches").alias("_pu_m"), F.col("_named").alias("_pu_named"))
+    do = matches.select(F.col("_id").alias("_do"), F.col("_matches").alias("_do_m"), F.col("_named").alias("_do_named"))
+    broken = validity_checks("duration_min")
+    rows = (
+        unified.withColumn("duration_min", duration_minutes())
+        .withColumn("_valid", ~(broken["distance"] | broken["fare"] | broken["duration"]))
+        .join(pu, F.col("PULocationID") == F.col("_pu"), "left")
+        .join(do, F.col("DOLocationID") == F.col("_do"), "left")
+    )
+    pu_rows = F.greatest(F.coalesce("_pu_m", F.lit(0)), F.lit(1))
+    do_rows = F.greatest(F.coalesce("_do_m", F.lit(0)), F.lit(1))
+    pu_unnamed = pu_rows - F.coalesce("_pu_named", F.lit(0))
+    do_unnamed = do_rows - F.coalesce("_do_named", F.lit(0))
+    valid = F.col("_valid")
+
+    def over_valid(value):
+        return F.sum(F.when(valid, value).otherwise(0)).cast("bigint")
+
+    return rows.groupBy("taxi_type").agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(valid).alias("valid_trips"),
+        over_valid(pu_rows * do_rows).alias("enriched_rows"),
+        (over_valid(pu_rows * do_rows) - F.count_if(valid)).alias("lookup_extra_rows"),
+        over_valid(pu_unnamed * do_rows).alias("rows_without_pickup_zone"),
+        over_valid(pu_rows * do_unnamed).alias("rows_without_dropoff_zone"),
+    )

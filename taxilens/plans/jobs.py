@@ -275,6 +275,12 @@ def amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.amount_reconciliation(union_feeds(TripData(spark, data_dir).feeds()))
 
 
+def enrichment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fleet: raw rows, valid trips, enriched rows and rows without zone names."""
+    data = TripData(spark, data_dir)
+    return checks.enrichment_audit(union_feeds(data.feeds()), data.zones)
+
+
 def near_duplicate_zone_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lookup ids whose names differ only by case or white space."""
     return checks.near_duplicate_zone_names(TripData(spark, data_dir).zones)
