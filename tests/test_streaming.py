@@ -76,3 +76,51 @@ def test_windowed_and_side_output(spark):
     assert set(windows.columns) == {"tpep_pickup_zone", "window_start", "window_end", "trips", "revenue"}
     split = jobs.stream_late_trip_side_output(spark, folder)
     assert split.count() == jobs.enriched_trips_table(spark, folder).count()
+
+
+def test_late_rows_dropped_and_diverted(spark, scratch):
+    # Made-up arrivals: a first file of trips on one evening, then a second
+    # file holding one trip from that evening's start (late) and one new trip.
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from taxilens.sources.feeds import FEED_SCHEMA
+
+    landing = _landing(scratch, "landing_late")
+    zones = TripData(spark, data_dir("sf0.001")).zones
+    base = dt.datetime(2025, 2, 3, 18, 0)
+
+    def trips(starts):
+        rows = [(2, s, s + dt.timedelta(minutes=12), 2.5, 14.0, 19.0, 161, 236) for s in starts]
+        df = spark.createDataFrame(
+            rows,
+            "VendorID long, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
+            "trip_distance double, fare_amount double, total_amount double, PULocationID long, DOLocationID long",
+        )
+        return df.select(
+            *[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in FEED_SCHEMA]
+        )
+
+    first = [base + dt.timedelta(minutes=10 * i) for i in range(19)]
+    trips(first).coalesce(1).write.parquet(os.path.join(landing, "yellow_a"))
+    late_and_new = [base + dt.timedelta(minutes=1), base + dt.timedelta(hours=4)]
+
+    def feeds():
+        return {YELLOW: streaming.feed_stream(spark, os.path.join(landing, "yellow_*"), "*.parquet")}
+
+    windows_out, windows_ckpt = os.path.join(scratch, "win_out"), os.path.join(scratch, "win_ckpt")
+    split_root, split_ckpt = os.path.join(scratch, "split_out"), os.path.join(scratch, "split_ckpt")
+    streaming.stream_windowed_trip_counts(spark, feeds(), zones, windows_out, windows_ckpt, delay="1 hour")
+    streaming.stream_late_trip_side_output(spark, feeds(), zones, split_root, split_ckpt, delay_seconds=3600)
+    trips(late_and_new).coalesce(1).write.parquet(os.path.join(landing, "yellow_b"))
+    windows = streaming.stream_windowed_trip_counts(spark, feeds(), zones, windows_out, windows_ckpt, delay="1 hour")
+    split = streaming.stream_late_trip_side_output(spark, feeds(), zones, split_root, split_ckpt, delay_seconds=3600)
+
+    # The 18:00 window was closed by the first file's watermark (21:00 - 1h):
+    # it holds only the first file's trips; the late trip never reaches it.
+    first_window = windows.where(F.col("window_start") == base).collect()
+    assert [r["trips"] for r in first_window] == [2]
+    late = split.where("late").select("tpep_pickup_datetime").collect()
+    assert [r[0] for r in late] == [base + dt.timedelta(minutes=1)]
+    assert split.where(~F.col("late")).count() == len(first) + 1
