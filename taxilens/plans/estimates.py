@@ -2,7 +2,9 @@
 
 These trade exactness for bounded memory per group: HyperLogLog++ sketches
 for distinct counts, Greenwald-Khanna summaries for quantiles, and Bernoulli
-sampling.  All are partial aggregates, merged after one shuffle, so a group
+sampling.  Quantile accuracy is 1000 (rank error 0.1 %), ten times finer than
+the one percent the reports promise; every task ships one summary per group,
+so a finer setting would grow the shuffle with no benefit.  All are partial aggregates, merged after one shuffle, so a group
 holding a third of all trips costs one small sketch per partition.
 """
 
@@ -19,7 +21,7 @@ def approx_distinct_dropoffs(enriched: DataFrame, rsd: float = 0.01) -> DataFram
     )
 
 
-def approx_fare_quantiles(enriched: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_fare_quantiles(enriched: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Per pickup zone: approximate median and 90th percentile of fare."""
     q = F.percentile_approx("fare_amount", [0.5, 0.9], accuracy)
     return enriched.groupBy("tpep_pickup_zone").agg(q.alias("_q")).select(
@@ -29,7 +31,7 @@ def approx_fare_quantiles(enriched: DataFrame, accuracy: int = 10_000) -> DataFr
     )
 
 
-def approx_duration_percentiles_by_hour(enriched: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_duration_percentiles_by_hour(enriched: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Per pickup hour: trips and approximate median and 95th percentile duration."""
     q = F.percentile_approx("duration_min", [0.5, 0.95], accuracy)
     return enriched.groupBy("pickup_hour").agg(F.count(F.lit(1)).alias("trips"), q.alias("_q")).select(
