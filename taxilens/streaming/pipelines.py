@@ -62,17 +62,18 @@ def stream_enrich_trips(
     out_path: str,
     checkpoint: str,
     once: bool = True,
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Enrich arriving trips (stream-static broadcast joins) and append them.
 
     Stateless per row, so nothing is held back: late rows are appended like
-    any other.  With ``once`` the query processes what has arrived and stops;
-    otherwise it keeps running.  Returns the output table as committed.
+    any other.  With ``once`` (the default for every job here) the query
+    processes what has arrived, stops, and the output table as committed is
+    returned; otherwise the running ``StreamingQuery`` is returned.
     """
     trips = enriched_trips(feeds, zones, TABLE_PROFILE)
     query = _start(trips, checkpoint, once).format("parquet").outputMode("append").start(out_path)
     if not once:
-        return trips
+        return query
     _run(query)
     return spark.read.parquet(out_path)
 
@@ -91,7 +92,7 @@ def stream_zone_counts(
     out_path: str,
     checkpoint: str,
     once: bool = True,
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Running trips and revenue per pickup zone and fleet.
 
     A streaming aggregation in complete mode: the state holds one row per
@@ -105,7 +106,7 @@ def stream_zone_counts(
     )
     query = _start(counts, checkpoint, once).outputMode("complete").foreachBatch(_overwrite_each_batch(out_path)).start()
     if not once:
-        return counts
+        return query
     _run(query)
     return spark.read.parquet(out_path)
 
@@ -116,7 +117,7 @@ def stream_dedup_trips(
     out_path: str,
     checkpoint: str,
     once: bool = True,
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Pass feeds through a stream that drops every record seen before.
 
     Records are whole rows (nulls equal).  No watermark bounds the state, as a
@@ -130,7 +131,7 @@ def stream_dedup_trips(
     distinct = rows.dropDuplicates()
     query = _start(distinct, checkpoint, once).format("parquet").outputMode("append").start(out_path)
     if not once:
-        return distinct
+        return query
     _run(query)
     return spark.read.parquet(out_path)
 
@@ -141,7 +142,7 @@ def stream_hourly_revenue(
     out_path: str,
     checkpoint: str,
     once: bool = True,
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Trips, revenue and mean fare of valid trips per fleet and pickup hour.
 
     One-hour tumbling event-time windows, kept in state without a watermark
@@ -167,7 +168,7 @@ def stream_hourly_revenue(
     )
     query = _start(windows, checkpoint, once).outputMode("complete").foreachBatch(_overwrite_each_batch(out_path)).start()
     if not once:
-        return windows
+        return query
     _run(query)
     return spark.read.parquet(out_path)
 
@@ -180,7 +181,7 @@ def stream_windowed_trip_counts(
     checkpoint: str,
     delay: str = "1 hour",
     once: bool = True,
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Fifteen-minute pickup windows per zone, finalised by a watermark.
 
     A window is emitted once the watermark (latest pickup seen minus
@@ -205,7 +206,7 @@ def stream_windowed_trip_counts(
     )
     query = _start(counts, checkpoint, once).format("parquet").outputMode("append").start(out_path)
     if not once:
-        return counts
+        return query
     _run(query)
     return spark.read.parquet(out_path)
 
@@ -256,7 +257,7 @@ def stream_late_trip_side_output(
     checkpoint: str,
     delay_seconds: int = 3600,
     once: bool = True,
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Divert trips arriving behind the watermark into a late-records table.
 
     The watermark after each micro-batch is the latest pickup seen so far
@@ -270,7 +271,7 @@ def stream_late_trip_side_output(
     on_time, late, marks = f"{root}/on_time", f"{root}/late", f"{root}/_watermarks"
     query = _start(trips, checkpoint, once).foreachBatch(_side_output_batches(on_time, late, marks, delay_seconds)).start()
     if not once:
-        return trips
+        return query
     _run(query)
     kept = spark.read.option("basePath", on_time).parquet(on_time).drop("batch").withColumn("late", F.lit(False))
     diverted = spark.read.option("basePath", late).parquet(late).drop("batch").withColumn("late", F.lit(True))
