@@ -1,13 +1,14 @@
 """End-to-end publishing jobs.
 
-``publish_trip_tables`` builds the table-profile trips once, writes them, and
-derives both reports from the written table (a narrow, column-pruned read)
-instead of recomputing the merge, filter and joins from the raw feeds.
-
-``publish_dated_reports`` needs two reports at different grains.  Both are
-re-aggregations of one small per (zone, weekday) aggregate, so the feeds are
-scanned and shuffled once and only that aggregate, one row per zone and
-weekday, is kept in memory between the two writes.
+Each job needs two reports at different grains (per zone, and per weekday or
+per zone and weekday).  Both are re-aggregations of one small aggregate per
+(zone, weekday), so the data is scanned and shuffled once for both reports
+and only that aggregate, one row per zone and weekday, is kept in memory
+between the two writes.
+
+``publish_trip_tables`` writes the table-profile trips first and builds the
+aggregate from the written table (a narrow, column-pruned read) instead of
+recomputing the merge, filter and joins from the raw feeds.
 """
 
 from __future__ import annotations
@@ -19,8 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilens import config
-from taxilens.config import FILE_PROFILE, TABLE_PROFILE
-from taxilens.plans import reports
+from taxilens.config import FILE_PROFILE, TABLE_PROFILE, Profile
 from taxilens.plans.datasets import enriched_trips
 from taxilens.sinks.files import write_dated_snapshot
 from taxilens.sinks.tables import create_namespace, overwrite_table
@@ -57,9 +57,13 @@ def publish_trip_tables(
     names = {t: f"{namespace}.{t}" for t in (TRIP_TABLE, ZONE_TABLE, WEEKDAY_TABLE)}
 
     overwrite_table(trips, names[TRIP_TABLE], f"{location}/{TRIP_TABLE}", fmt)
-    published = spark.table(names[TRIP_TABLE])
-    overwrite_table(reports.zone_summary(published), names[ZONE_TABLE], f"{location}/{ZONE_TABLE}", fmt)
-    overwrite_table(reports.weekday_summary(published), names[WEEKDAY_TABLE], f"{location}/{WEEKDAY_TABLE}", fmt)
+    partials = zone_weekday_partials(spark.table(names[TRIP_TABLE]), TABLE_PROFILE).persist()
+    try:
+        zone_report = zone_report_from_partials(partials, TABLE_PROFILE, with_revenue=True)
+        overwrite_table(zone_report, names[ZONE_TABLE], f"{location}/{ZONE_TABLE}", fmt)
+        overwrite_table(weekday_summary_from_partials(partials), names[WEEKDAY_TABLE], f"{location}/{WEEKDAY_TABLE}", fmt)
+    finally:
+        partials.unpersist()
     return table_row_counts(spark, list(names.values()))
 
 
@@ -74,46 +78,72 @@ def table_row_counts(spark: SparkSession, names: list[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def zone_weekday_partials(enriched_file: DataFrame, threshold: float = config.HIGH_FARE_THRESHOLD) -> DataFrame:
-    """Sums, counts and extremes per (pickup zone, weekday), the base of both file reports."""
-    return enriched_file.groupBy("pickup_zone", "pickup_day_of_week").agg(
+def zone_weekday_partials(
+    enriched: DataFrame, profile: Profile = FILE_PROFILE, threshold: float = config.HIGH_FARE_THRESHOLD
+) -> DataFrame:
+    """Sums, counts and extremes per (pickup zone, weekday): the base of the zone and weekday reports.
+
+    Every measure of those reports is a count, a sum, a minimum or a maximum,
+    or a ratio of them, so each report is a small re-aggregation of this one.
+    """
+    over = F.lit(threshold)
+    return enriched.groupBy(F.col(profile.pickup_zone).alias("zone"), F.col("pickup_day_of_week").alias("day")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("taxi_type") == config.YELLOW).alias("n_yellow"),
         F.count_if(F.col("taxi_type") == config.GREEN).alias("n_green"),
-        F.count_if(F.coalesce(F.col("total_amount") > threshold, F.lit(False))).alias("n_high"),
+        F.count_if(F.coalesce(F.col("fare_amount") > over, F.lit(False))).alias("n_high_fare"),
+        F.count_if(F.coalesce(F.col("total_amount") > over, F.lit(False))).alias("n_high_total"),
         F.sum("trip_distance").alias("sum_distance"),
         F.count("trip_distance").alias("n_distance"),
         F.sum("total_amount").alias("sum_total"),
         F.count("total_amount").alias("n_total"),
         F.sum("tip_amount").alias("sum_tip"),
         F.count("tip_amount").alias("n_tip"),
+        F.sum(profile.duration).alias("sum_duration"),
+        F.count(profile.duration).alias("n_duration"),
         F.max("trip_distance").alias("max_distance"),
         F.min("tip_amount").alias("min_tip"),
     )
 
 
-def zone_statistics_from_partials(partials: DataFrame) -> DataFrame:
-    """The file-profile zone report, re-aggregated from the per-weekday partials."""
+def zone_report_from_partials(partials: DataFrame, profile: Profile, with_revenue: bool) -> DataFrame:
+    """The pickup zone report (with or without revenue), re-aggregated from the partials."""
     s = F.sum
-    return partials.groupBy("pickup_zone").agg(
+    measures = [
         s("n").alias("total_trips"),
         F.try_divide(s("sum_distance"), s("n_distance")).alias("avg_trip_distance"),
         F.try_divide(s("sum_total"), s("n_total")).alias("avg_total_amount"),
         F.try_divide(s("sum_tip"), s("n_tip")).alias("avg_tip_amount"),
         F.max("max_distance").alias("max_trip_distance"),
         F.min("min_tip").alias("min_tip_amount"),
-        (s("n_yellow") / s("n")).alias("yellow_share"),
-        (s("n_green") / s("n")).alias("green_share"),
+    ]
+    if with_revenue:
+        measures.append(s("sum_total").alias("total_trip_amount"))
+    measures += [(s("n_yellow") / s("n")).alias("yellow_share"), (s("n_green") / s("n")).alias("green_share")]
+    return partials.groupBy(F.col("zone").alias(profile.pickup_zone)).agg(*measures)
+
+
+def zone_statistics_from_partials(partials: DataFrame) -> DataFrame:
+    """The file-profile zone report, re-aggregated from the per-weekday partials."""
+    return zone_report_from_partials(partials, FILE_PROFILE, with_revenue=False)
+
+
+def weekday_summary_from_partials(partials: DataFrame) -> DataFrame:
+    """The weekday report (fare above the threshold), re-aggregated from the partials."""
+    return partials.groupBy(F.col("day").alias("pickup_day_of_week")).agg(
+        F.sum("n").alias("total_trips_per_day"),
+        F.try_divide(F.sum("sum_duration"), F.sum("n_duration")).alias("avg_duration_per_zone"),
+        (F.sum("n_high_fare") / F.sum("n")).alias("high_fare_share"),
     )
 
 
 def zone_weekday_stats_from_partials(partials: DataFrame) -> DataFrame:
-    """The zone-weekday report, read straight off the partials."""
+    """The zone-weekday report (total above the threshold), read straight off the partials."""
     return partials.select(
-        "pickup_zone",
-        "pickup_day_of_week",
+        F.col("zone").alias("pickup_zone"),
+        F.col("day").alias("pickup_day_of_week"),
         F.col("n").alias("total_trips"),
-        (F.col("n_high") / F.col("n")).alias("high_fare_share"),
+        (F.col("n_high_total") / F.col("n")).alias("high_fare_share"),
     )
 
 
@@ -135,7 +165,7 @@ def publish_dated_reports(
     run_date = run_date or dt.date.today()
     zones = read_zone_lookup(spark, zones_path, infer_types=True)
     trips = enriched_trips(read_feeds(spark, feed_roots), zones, FILE_PROFILE)
-    partials = zone_weekday_partials(trips).persist()
+    partials = zone_weekday_partials(trips, FILE_PROFILE).persist()
     try:
         paths = {
             zone_report: write_dated_snapshot(zone_statistics_from_partials(partials), out_root, zone_report, run_date),

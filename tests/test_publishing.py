@@ -31,6 +31,12 @@ def test_publish_trip_tables_rerun_in_new_namespace_state(spark, scratch):
     second = {r[0]: r[1] for r in pipelines.publish_trip_tables(spark, roots, data.path("taxi_zones"), "pt", location).collect()}
     assert first == second
     assert spark.table("pt.zone_summary").agg(F.sum("total_trips")).first()[0] == first["raw_trips"]
+    for table, direct in (("zone_summary", jobs.zone_summary), ("zone_days_summary", jobs.weekday_summary)):
+        stored = spark.table(f"pt.{table}")
+        expected = direct(spark, folder)
+        assert stored.columns == expected.columns
+        a, b = _rows(stored), _rows(expected)
+        assert len(a) == len(b) and all(same_value(x, y, 1e-9) for x, y in zip(a, b))
 
 
 def test_publish_dated_reports(spark, scratch):
