@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 from taxilens.config import TABLE_PROFILE
 from taxilens.operators.prepare import valid_trips
 from taxilens.plans.datasets import enriched_trips
+from taxilens.sources.feeds import FEED_SCHEMA
 
 
 def feed_stream(
@@ -26,21 +28,25 @@ def feed_stream(
     folder: str,
     pattern: str = "*.parquet",
     schema: StructType | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = 256,
 ) -> DataFrame:
     """Stream the Parquet files of ``folder`` whose names match ``pattern``.
 
     A stream needs its schema up front.  Without ``schema`` it is read from
     the footers of the files already present (no rows are read), since
     fleets deliver the same columns with their own types; the union of the
-    fleet streams then widens them as the batch union does.  Files are picked
-    up in arrival order, each exactly once.
+    fleet streams then widens them as the batch union does.  An empty landing
+    folder falls back to the declared feed schema.  Files are picked up in
+    arrival order, each exactly once, at most ``max_files_per_trigger`` per
+    micro-batch so a backlog is worked off in bounded batches.
     """
     if schema is None:
-        schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+        try:
+            schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+        except AnalysisException:
+            schema = FEED_SCHEMA
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
 
 
