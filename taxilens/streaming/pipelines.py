@@ -9,6 +9,7 @@ under the checkpoint, sharded by key across the shuffle partitions.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 from taxilens.config import TABLE_PROFILE
 from taxilens.operators.prepare import valid_trips
 from taxilens.plans.datasets import enriched_trips
+from taxilens.sinks.files import path_exists
 from taxilens.sources.feeds import FEED_SCHEMA
 
 
@@ -222,13 +224,10 @@ def _side_output_batches(on_time_path: str, late_path: str, marks_path: str, del
 
     def split(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        try:
+        watermark = None
+        if path_exists(spark, marks_path):
             marks = spark.read.parquet(marks_path).where(F.col("batch_id") < batch_id)
             watermark = marks.agg(F.max("watermark")).first()[0]
-        except Exception as missing:  # first batch: no marks folder yet
-            if "PATH_NOT_FOUND" not in str(missing) and "UNABLE_TO_INFER_SCHEMA" not in str(missing):
-                raise
-            watermark = None
         pickup = F.col("tpep_pickup_datetime")
         late = pickup < F.lit(watermark).cast("timestamp_ntz") if watermark is not None else F.lit(False)
         tagged = batch.withColumn("_late", F.coalesce(late, F.lit(False))).persist()
@@ -240,7 +239,7 @@ def _side_output_batches(on_time_path: str, late_path: str, marks_path: str, del
             newest = tagged.agg(F.max(pickup)).first()[0]
         finally:
             tagged.unpersist()
-        candidates = [w for w in (watermark, newest and newest - _seconds(delay_seconds)) if w is not None]
+        candidates = [w for w in (watermark, newest and newest - dt.timedelta(seconds=delay_seconds)) if w is not None]
         mark = max(candidates) if candidates else None
         spark.createDataFrame([(batch_id, mark)], "batch_id long, watermark timestamp_ntz").write.mode(
             "overwrite"
@@ -249,12 +248,6 @@ def _side_output_batches(on_time_path: str, late_path: str, marks_path: str, del
     return split
 
 
-def _seconds(n: int):
-    import datetime as dt
-
-    return dt.timedelta(seconds=n)
-
-
 def stream_late_trip_side_output(
     spark: SparkSession,
     feeds: dict[str, DataFrame],
