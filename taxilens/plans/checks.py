@@ -9,7 +9,7 @@ moves as one partial count per partition.
 
 from __future__ import annotations
 
-import unicodedata
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -102,10 +102,6 @@ def trip_quality_report(unified: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def _type_name(dtype: T.DataType) -> str:
-    return dtype.simpleString()
-
-
 def feed_schema_check(spark: SparkSession, yellow: DataFrame, green: DataFrame) -> DataFrame:
     """Compare two feed schemas column by column (metadata only, no rows read)."""
     ys = {f.name: (i + 1, f.dataType) for i, f in enumerate(yellow.schema.fields)}
@@ -127,8 +123,8 @@ def feed_schema_check(spark: SparkSession, yellow: DataFrame, green: DataFrame)
         rows.append(
             (
                 name,
-                _type_name(y[1]) if y else None,
-                _type_name(g[1]) if g else None,
+                y[1].simpleString() if y else None,
+                g[1].simpleString() if g else None,
                 y[0] if y else None,
                 g[0] if g else None,
                 status,
@@ -140,8 +136,6 @@ def feed_schema_check(spark: SparkSession, yellow: DataFrame, green: DataFrame)
 
 def duplicate_trip_report(feeds: dict[str, DataFrame]) -> DataFrame:
     """Per source table: each row that occurs more than once, with its copy count."""
-    from functools import reduce
-
     labelled = [df.select(F.lit(name).alias("source"), *config.FEED_COLUMNS) for name, df in feeds.items()]
     rows = reduce(DataFrame.unionByName, labelled)
     return (
@@ -207,8 +201,6 @@ def unmatched_location_ids(unified: DataFrame, zones: DataFrame) -> DataFrame:
 
 def out_of_period_trips(feeds: dict[str, DataFrame]) -> DataFrame:
     """Per source and pickup date: raw pickups outside the reporting period."""
-    from functools import reduce
-
     labelled = [
         df.where(outside_period()).select(F.lit(name).alias("source"), "tpep_pickup_datetime")
         for name, df in feeds.items()
@@ -244,18 +236,13 @@ def amount_reconciliation(unified: DataFrame, tolerance: float = 0.01) -> DataFr
     )
 
 
-def normal_zone_name(name: str | None) -> str | None:
-    """NFC, case-folded, trimmed, inner white space runs collapsed to one space."""
-    if name is None:
-        return None
-    return " ".join(unicodedata.normalize("NFC", name).casefold().split())
-
-
 def _normal_form_udf():
-    """A pandas UDF applying :func:`normal_zone_name`.
+    """A pandas UDF giving a zone name's normal form.
 
-    Built inside a function so the worker receives the code itself and does
-    not need this package on its import path.
+    The normal form is the name in Unicode NFC, case-folded, trimmed, with
+    inner runs of white space collapsed to one space.  The function is built
+    inside this one so the worker receives its code and does not need this
+    package on its import path.
     """
 
     def normal(names: pd.Series) -> pd.Series:
