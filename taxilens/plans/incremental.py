@@ -3,10 +3,11 @@
 Every job here is idempotent and restartable because each delivery lands in
 its own folder, written with ``overwrite``:
 
-* a stored feed is a folder with one sub-folder per load, ``load=<id>``;
-  merging a delivery rewrites only ``load=<delivery id>``, computed against
-  all *other* loads, so a rerun or a restart after a crash writes the same
-  rows again instead of appending them twice;
+* a stored feed is a folder with one sub-folder per load, ``load=<id>``,
+  each partitioned by pickup month; merging a delivery rewrites only
+  ``load=<delivery id>``, computed against all *other* loads, so a rerun or a
+  restart after a crash writes the same rows again instead of appending them
+  twice;
 * a ledger beside the data (``_ledger``, ignored by Spark's file listing)
   records which deliveries were loaded, written after the data;
 * monthly trip partitions use dynamic partition overwrite, so rewriting one
@@ -16,6 +17,9 @@ its own folder, written with ``overwrite``:
 
 Row equality for deliveries is whole-row, nulls equal: one aggregation keyed
 by the row over both sides, so repeated rows collapse before the shuffle.
+Rows of different pickup months can never be equal, so a merge reads only the
+stored months the delivery touches (partition pruning): its cost follows the
+delivery's span, not the length of the stored history.
 """
 
 from __future__ import annotations
@@ -32,6 +36,7 @@ from taxilens.plans.datasets import enriched_trips
 from taxilens.sinks.files import list_subfolders, path_exists
 
 LOAD = "load"
+MONTH = "pickup_month"
 LEDGER = "_ledger"
 
 
@@ -39,10 +44,32 @@ def _load_path(root: str, load_id: str) -> str:
     return f"{root.rstrip('/')}/{LOAD}={load_id}"
 
 
-def read_loads(spark: SparkSession, root: str, exclude: str | None = None) -> DataFrame:
-    """All complete loads of a stored table, without the load column."""
+def read_loads(
+    spark: SparkSession, root: str, exclude: str | None = None, months: list[str | None] | None = None
+) -> DataFrame:
+    """All complete loads of a stored table, optionally only some pickup months.
+
+    The load and month folder columns are dropped; the month filter prunes
+    partitions, so unneeded months are never read.
+    """
     df = spark.read.option("basePath", root).parquet(*_complete_loads(spark, root, exclude))
-    return df.drop(LOAD)
+    if months is not None:
+        month = F.col(MONTH).cast("string")
+        keep = month.isin([m for m in months if m is not None])
+        if None in months:
+            keep = keep | F.col(MONTH).isNull()
+        df = df.where(keep)
+    return df.drop(LOAD, MONTH)
+
+
+def read_load(spark: SparkSession, root: str, load_id: str) -> DataFrame:
+    """One load of a stored table, without its month folder column."""
+    return spark.read.parquet(_load_path(root, load_id)).drop(MONTH)
+
+
+def delivery_months(delivery: DataFrame) -> list[str | None]:
+    """The pickup months a delivery touches (a handful of values)."""
+    return [r[0] for r in delivery.select(pickup_month().alias("m")).distinct().collect()]
 
 
 def _complete_loads(spark: SparkSession, root: str, exclude: str | None = None) -> list[str]:
@@ -63,9 +90,12 @@ def has_load(spark: SparkSession, root: str, load_id: str) -> bool:
 
 
 def write_load(df: DataFrame, root: str, load_id: str) -> str:
-    """Write (or rewrite) one load of a stored table."""
+    """Write (or rewrite) one load of a stored table, partitioned by pickup month.
+
+    Each task writes the months it holds; no shuffle gathers a month.
+    """
     path = _load_path(root, load_id)
-    df.write.mode("overwrite").parquet(path)
+    df.withColumn(MONTH, pickup_month()).write.mode("overwrite").partitionBy(MONTH).parquet(path)
     return path
 
 
@@ -101,7 +131,7 @@ def merge_late_delivery(
     """
     if initial is not None and not has_load(spark, stored_root, "initial"):
         write_load(initial, stored_root, "initial")
-    others = read_loads(spark, stored_root, exclude=delivery_id)
+    others = read_loads(spark, stored_root, exclude=delivery_id, months=delivery_months(delivery))
     write_load(new_delivery_rows(delivery, others), stored_root, delivery_id)
     return read_loads(spark, stored_root)
 
@@ -150,12 +180,12 @@ def incremental_enriched_append(
     ledger = loaded_deliveries(spark, table_root)
     done = ledger.where(F.col("delivery_id") == delivery_id).limit(1).count() > 0
     if not done:
-        others = read_loads(spark, stored_yellow_root, exclude=delivery_id)
+        others = read_loads(spark, stored_yellow_root, exclude=delivery_id, months=delivery_months(delivery))
         write_load(new_delivery_rows(delivery, others), stored_yellow_root, delivery_id)
-        new_rows = spark.read.parquet(_load_path(stored_yellow_root, delivery_id))
+        new_rows = read_load(spark, stored_yellow_root, delivery_id)
         enriched = enriched_trips({config.YELLOW: new_rows}, zones, TABLE_PROFILE)
         write_load(enriched, table_root, delivery_id)
-        written = spark.read.parquet(_load_path(table_root, delivery_id)).count()
+        written = read_load(spark, table_root, delivery_id).count()
         _record_delivery(spark, table_root, delivery_id, written)
     return read_loads(spark, table_root)
 

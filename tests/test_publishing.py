@@ -82,7 +82,7 @@ def test_incremental_append_restart(spark, scratch):
     incremental.write_load(data.yellow, yellow, "initial")
     # A stop after the delivery's rows were merged into the stored feed but
     # before the trip table and the ledger were written.
-    others = incremental.read_loads(spark, yellow, exclude="d1")
+    others = incremental.read_loads(spark, yellow, exclude="d1", months=incremental.delivery_months(data.yellow_late))
     incremental.write_load(incremental.new_delivery_rows(data.yellow_late, others), yellow, "d1")
     result = incremental.incremental_enriched_append(spark, table, yellow, data.yellow_late, "d1", data.zones)
     n = result.count()
