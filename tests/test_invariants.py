@@ -15,7 +15,9 @@ from tests.support import data_dir, same_value, spark_rows
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def trips(request, spark):
     folder = data_dir(request.param)
-    return folder, jobs.enriched_trips_table(spark, folder).cache()
+    enriched = jobs.enriched_trips_table(spark, folder).cache()
+    yield folder, enriched
+    enriched.unpersist()
 
 
 def test_report_totals_equal_trip_count(spark, trips):
