@@ -11,6 +11,8 @@ iteration's recomputation at most, and plan size stays flat.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,6 +47,7 @@ def pagerank(
     max_iterations: int = 400,
     check_every: int = 10,
     max_broadcast_nodes: int = 2_000_000,
+    edges_per_partition: int = 2_000_000,
 ) -> DataFrame:
     """Weighted PageRank with uniform teleport and dangling mass spread to all nodes.
 
@@ -70,15 +73,24 @@ def pagerank(
     # A zero-weight self link per node makes every node a destination, so a
     # step is one join and one aggregation with no join back to the nodes.
     anchors = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p"))
-    links = _cut(weighted.unionByName(anchors))
+    links = weighted.unionByName(anchors)
+    # Partition the links by destination once, sized by their count, and keep
+    # them cached (a cached frame keeps its partitioning; a checkpoint does
+    # not).  Every step's aggregation by destination reuses that partitioning,
+    # so an iteration is one narrow stage with no exchange.  The links are
+    # small and are recomputed from the edges if an executor is lost.
+    parts = max(1, math.ceil(links.count() / edges_per_partition))
+    links = links.repartition(parts, "dst").persist()
+    links.count()
     base = F.lit(1.0 / n)
     spread = F.broadcast if n <= max_broadcast_nodes else (lambda df: df)
 
     def step(x: DataFrame) -> DataFrame:
         return (
             links.join(spread(x.select(F.col("node").alias("src"), "x")), "src")
-            .groupBy(F.col("dst").alias("node"))
+            .groupBy("dst")
             .agg((base + F.sum(F.col("x") * F.col("p"))).alias("x"))
+            .withColumnRenamed("dst", "node")
         )
 
     x = _cut(nodes.select("node", base.alias("x")))
@@ -99,6 +111,7 @@ def pagerank(
         if change > last_change:
             extrapolate = False
         last_change = change
+    links.unpersist()
     total = x.select(F.sum("x")).scalar()
     return x.select("node", (F.col("x") / total).alias("rank"))
 
