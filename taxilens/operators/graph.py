@@ -140,33 +140,48 @@ def _normalised_change(x: DataFrame, previous: DataFrame) -> float | None:
     return a.join(b, "node").select(F.max(F.abs(F.col("a") - F.col("b")) / F.col("a"))).first()[0]
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
-    """Label each node with the smallest node id of its undirected component.
-
-    Min-label propagation: each round every node takes the smallest label
-    among itself and its neighbours; it stops when no label changes.  The
-    number of rounds is the component diameter, not the data size.
+def component_ids(edges: DataFrame, left: str = "src", right: str = "dst") -> DataFrame:
+    """Smallest node id of each node's undirected component, for nodes with edges.
+
+    Alternating star contraction: a large star links every larger neighbour of
+    a node to the smallest neighbour, a small star does so for the node and its
+    smaller ones.  Each pass halves long chains, so the number of passes grows
+    with the logarithm of the graph, and it ends when every node points at its
+    component's smallest id.  A node with very many neighbours is aggregated
+    before the shuffle and joined by a splittable join.  Self links and edges
+    with a null end are ignored.  Returns ``(node, component)``.
     """
-    pairs = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-    undirected = _cut(pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
-    labels = _cut(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_iterations):
-        offers = (
-            undirected.join(labels.select(F.col("node").alias("src"), "label"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("label").alias("offer"))
-        )
-        updated = _cut(
-            labels.join(offers, "node", "left").select(
-                "node",
-                F.least("label", F.coalesce("offer", F.col("label"))).alias("label"),
-                (F.coalesce(F.col("offer") < F.col("label"), F.lit(False))).alias("_changed"),
-            )
-        )
-        labels = updated.select("node", "label")
-        if updated.where("_changed").limit(1).count() == 0:
+    links = edges.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v")).where(
+        F.col(left).isNotNull() & F.col(right).isNotNull() & (F.col("u") != F.col("v"))
+    )
+    links = _cut(links.distinct())
+    state = _link_state(links)
+    while state[0]:
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(least, "u").select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))
+        links = _cut(small.where("u != v").distinct())
+        before, state = state, _link_state(links)
+        if state == before:
             break
-    return labels
+    roots = links.select(F.col("v").alias("node")).distinct()
+    return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+        roots.select("node", F.col("node").alias("component"))
+    )
+
+
+def _link_state(links: DataFrame) -> tuple:
+    """Row count and an order-free digest: equal for equal sets of links."""
+    digest = F.bit_xor(F.xxhash64("u", "v"))
+    return tuple(links.agg(F.count("*"), digest, F.sum(F.hash("v", "u").cast("long"))).first())
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label each node with the smallest node id of its undirected component."""
+    found = component_ids(edges)
+    return nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("label"))
 
 
 def hop_distances(nodes: DataFrame, edges: DataFrame, source, max_iterations: int = 100_000) -> DataFrame:

@@ -1,9 +1,9 @@
 """Where jobs keep files they write themselves.
 
 On a cluster this must be shared storage that every executor and a restarted
-driver can reach.  The session's ``spark.checkpoint.dir`` names such a folder;
-if it is unset the session's warehouse folder is used.  Nothing here falls back
-to a machine-local temporary folder.
+driver can reach.  The session's ``spark.checkpoint.dir`` names such a folder.
+Only a session on one machine may leave it unset; its warehouse folder is used
+then.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
