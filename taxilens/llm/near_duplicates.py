@@ -10,8 +10,9 @@ threshold are confirmed on their full sets.
 
 Within a bucket, classes are first compared with one class only (the smallest
 id).  Pairs of classes that this leaves in different components are then all
-compared, so large families of near copies never become all their pairs and no
-link between components is lost.
+compared, by longer signatures taken for these classes only, so large families
+of near copies never become all their pairs and no link between components is
+lost.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from math import comb
+from math import exp, lgamma, log, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,7 @@ class NearDuplicateRule:
     percent: int = 75
     bands: int = 32
     rows: int = 4
+    contested_hashes: int = 1024
     estimate_miss: float = 1e-7
 
     @property
@@ -96,6 +98,25 @@ def _minima(values: np.ndarray, salts: np.ndarray, factors: np.ndarray) -> np.nd
     return least
 
 
+def _packed(least: np.ndarray) -> np.ndarray:
+    """The low bits of all minima as whole numbers: one run per bit."""
+    planes = [np.packbits((least >> np.uint64(b) & np.uint64(1)).astype(bool)) for b in range(BITS)]
+    return np.concatenate(planes).view(np.int64)
+
+
+def _sketcher(rule: NearDuplicateRule) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        salts, factors = odd_constants(rule.contested_hashes, 14), odd_constants(rule.contested_hashes, 15)
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                found = [_packed(_minima(v, salts, factors)) for v in shingle_sets(part.column("text"), rule.words)]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id"), pa.array(found, pa.list_(pa.int64()))], ["head", "sketch"]
+                )
+
+    return sketch
+
+
 def _profiler(rule: NearDuplicateRule) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         salts, factors = odd_constants(rule.hashes, 11), odd_constants(rule.hashes, 12)
@@ -111,8 +132,7 @@ def _profiler(rule: NearDuplicateRule) -> Callable[[Iterator[pa.RecordBatch]], I
                         continue
                     digests.append(hashlib.blake2b(values.tobytes(), digest_size=16).digest())
                     least = _minima(values, salts, factors)
-                    planes = [np.packbits((least >> np.uint64(b) & np.uint64(1)).astype(bool)) for b in range(BITS)]
-                    sketches.append(np.concatenate(planes).view(np.int64))
+                    sketches.append(_packed(least))
                     grouped = (least.reshape(rule.bands, rule.rows) * lanes).sum(axis=1, dtype=np.uint64)
                     keys.append(mix(grouped + band).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
@@ -129,33 +149,42 @@ def _profiler(rule: NearDuplicateRule) -> Callable[[Iterator[pa.RecordBatch]], I
     return profile
 
 
-def least_matches(rule: NearDuplicateRule) -> int:
+def least_matches(rule: NearDuplicateRule, hashes: int) -> int:
     """Fewest equal minima a pair at the threshold shows but with probability ``estimate_miss``."""
-    n, agree = rule.hashes, rule.percent / 100 + (1 - rule.percent / 100) / 2**BITS
+    agree = rule.percent / 100 + (1 - rule.percent / 100) / 2**BITS
     below = 0.0
-    for k in range(n + 1):
-        below += comb(n, k) * agree**k * (1 - agree) ** (n - k)
+    for k in range(hashes + 1):
+        below += exp(
+            lgamma(hashes + 1) - lgamma(k + 1) - lgamma(hashes - k + 1) + k * log(agree) + (hashes - k) * log1p(-agree)
+        )
         if below > rule.estimate_miss:
             return k
-    return n
+    return hashes
 
 
-def equal_minima(a: Column, b: Column, rule: NearDuplicateRule) -> Column:
+def equal_minima(a: Column, b: Column, hashes: int) -> Column:
     """How many packed minima of two sketches agree in all their bits."""
-    words = rule.hashes // 64
+    words = hashes // 64
     differ = F.lit(0)
     for w in range(words):
         bits = F.lit(0).cast("long")
         for plane in range(BITS):
             bits = bits.bitwiseOR(a[plane * words + w].bitwiseXOR(b[plane * words + w]))
         differ = differ + F.bit_count(bits)
-    return F.lit(rule.hashes) - differ
+    return F.lit(hashes) - differ
 
 
-def estimated_similarity(a: Column, b: Column, rule: NearDuplicateRule) -> Column:
+def estimated_similarity(a: Column, b: Column, hashes: int) -> Column:
     """Jaccard similarity from equal low bits, corrected for agreement by chance."""
     chance = 1 / 2**BITS
-    return (equal_minima(a, b, rule) / rule.hashes - chance) / (1 - chance)
+    return (equal_minima(a, b, hashes) / hashes - chance) / (1 - chance)
+
+
+def may_link(a: Column, b: Column, rule: NearDuplicateRule, hashes: int) -> Column:
+    """Whether the estimate leaves it possible that two sets reach the threshold."""
+    chance = 1 / 2**BITS
+    least = (least_matches(rule, hashes) / hashes - chance) / (1 - chance)
+    return estimated_similarity(a, b, hashes) >= least - 1e-9
 
 
 def _confirmer(rule: NearDuplicateRule) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -217,8 +246,12 @@ def near_duplicate_groups(
 
     def possible(pairs: DataFrame) -> DataFrame:
         a, b = (sketches.select(F.col("head").alias(c), F.col("sketch").alias(f"sketch_{c}")) for c in "ab")
-        enough = equal_minima(F.col("sketch_a"), F.col("sketch_b"), rule) >= least_matches(rule)
-        return pairs.join(a, "a").join(b, "b").where(enough).select("a", "b")
+        return (
+            pairs.join(a, "a")
+            .join(b, "b")
+            .where(may_link(F.col("sketch_a"), F.col("sketch_b"), rule, rule.hashes))
+            .select("a", "b")
+        )
 
     first = possible(members.where("head != hub").select(F.col("head").alias("a"), F.col("hub").alias("b")).distinct())
     links = _confirmed(first.checkpoint(), texts, rule).checkpoint()
@@ -234,7 +267,13 @@ def near_duplicate_groups(
         .where("low != high")
         .select("bucket")
     )
-    rest = placed.join(open_buckets, "bucket").join(sketches, "head").checkpoint()
+    contested = placed.join(open_buckets, "bucket").checkpoint()
+    longer = (
+        texts.join(contested.select(F.col("head").alias("id")).distinct(), "id")
+        .dropDuplicates(["id"])
+        .mapInArrow(_sketcher(rule), "head long, sketch array<long>")
+    )
+    rest = contested.join(longer, "head").checkpoint()
     left, right = (
         rest.select("bucket", *(F.col(c).alias(f"{c}_{side}") for c in ("head", "component", "sketch")))
         for side in "ab"
@@ -242,7 +281,7 @@ def near_duplicate_groups(
     across = (
         left.join(right, "bucket")
         .where("head_a > head_b and component_a != component_b")
-        .where(equal_minima(F.col("sketch_a"), F.col("sketch_b"), rule) >= least_matches(rule))
+        .where(may_link(F.col("sketch_a"), F.col("sketch_b"), rule, rule.contested_hashes))
         .select(F.col("head_a").alias("a"), F.col("head_b").alias("b"))
         .distinct()
         .join(first, ["a", "b"], "left_anti")
