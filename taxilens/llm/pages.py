@@ -20,8 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxilens.llm.words import text_slices
+from taxilens.session import ensure_checkpoint_dir
 
 TEMPLATE_PAGES = 5
+TEMPLATE_SHARE = 0.01
+BROADCAST_ITEMS = 1_000_000
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)"
@@ -146,7 +149,7 @@ def _is_plain(page: str, tag: str, at: int) -> bool:
     return end is None or end[1] == "/"
 
 
-def template_candidates(root: Element) -> dict[str, list[int]]:
+def template_candidates(root: Element) -> dict[int, list[int]]:
     """Where each subtree that lies outside articles and holds none starts, by a digest of all it contains."""
     order, pending = [], [root]
     while pending:
@@ -154,14 +157,14 @@ def template_candidates(root: Element) -> dict[str, list[int]]:
         order.append(element)
         if element.tag not in ARTICLES:
             pending += [c for c in element.children if isinstance(c, Element)]
-    digests: dict[int, str] = {}
-    found: dict[str, list[int]] = {}
+    digests: dict[int, int] = {}
+    found: dict[int, list[int]] = {}
     for element in reversed(order):
         if element.has_article or element is root:
             continue
-        parts = [digests[id(c)] if isinstance(c, Element) else _SPACE.sub(" ", c) for c in element.children]
+        parts = [str(digests[id(c)]) if isinstance(c, Element) else _SPACE.sub(" ", c) for c in element.children]
         text = f"<{element.tag}>" + "\x00".join(parts)
-        digest = hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).hexdigest()
+        digest = int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), signed=True)
         digests[id(element)] = digest
         if element.children and element.tag not in ("html", "body"):
             found.setdefault(digest, []).append(element.start)
@@ -209,52 +212,51 @@ def _per_page(use: Callable, columns: list[str], kinds: list[pa.DataType]):
     return run
 
 
-def extract_pages(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
+def extract_pages(
+    pages: DataFrame, template_pages: int = TEMPLATE_PAGES, template_share: float = TEMPLATE_SHARE
+) -> DataFrame:
     """Main text of every page.
 
     ``pages`` has ``page_id``, ``url`` and ``html``.  A subtree is template if
-    at least ``template_pages`` pages of its host hold it outside an article.
-    Returns ``page_id``, ``url``, ``text`` (empty if there is none; null html
-    counts as empty) and ``n_chars``, one row per row of ``pages``.  Pages
-    whose url names no host share one.  Equal pages count once.
+    at least ``template_pages`` pages of its host, and ``template_share`` of
+    them, hold it outside an article.  Returns ``page_id``, ``url``, ``text``
+    (empty if there is none; null html counts as empty) and ``n_chars``, one
+    row per row of ``pages``.  Pages whose url names no host share one.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^(?:[A-Za-z][\w+.-]*:)?//([^/?#]*)", 1), F.lit("")))
-    page = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn("host", host)
-    page = page.withColumn("content", F.xxhash64("host", "html"))
+    ensure_checkpoint_dir(pages.sparkSession)
+    page = pages.select("page_id", "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
     text, long = pa.string(), pa.int64()
 
     def candidates(row: dict) -> tuple:
-        found = template_candidates(parse(row["html"], with_articles=False))
-        return row["content"], row["host"], [{"digest": d, "starts": s} for d, s in sorted(found.items())]
+        return row["host"], sorted(template_candidates(parse(row["html"], with_articles=False)))
 
     def extracted(row: dict) -> tuple:
-        starts = {start for starts in row["template"] or () for start in starts}
-        found = main_text(parse(row["html"]), starts)
-        return row["page_id"], row["url"], found, len(found)
+        root, template = parse(row["html"]), set(row["template"] or ())
+        found = template_candidates(root) if template else {}
+        text = main_text(root, {start for digest in template.intersection(found) for start in found[digest]})
+        return row["page_id"], row["url"], text, len(text)
 
-    kind = pa.list_(pa.struct([("digest", text), ("starts", pa.list_(long))]))
-    subtrees = (
-        page.select("content", "host", "html")
-        .mapInArrow(
-            _per_page(candidates, ["content", "host", "subtrees"], [long, text, kind]),
-            "content long, host string, subtrees array<struct<digest:string,starts:array<long>>>",
-        )
-        .select("content", "host", F.inline("subtrees"))
-        .distinct()
+    subtrees = page.select("host", "html").mapInArrow(
+        _per_page(candidates, ["host", "subtrees"], [text, pa.list_(long)]), "host string, subtrees array<long>"
     )
-    repeated = subtrees.groupBy("host", "digest").agg(F.count("*").alias("n")).where(F.col("n") >= template_pages)
+    counted = subtrees.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count()
+    hosts = page.groupBy("host").agg(F.count("*").alias("pages"))
+    many = F.greatest(F.lit(float(template_pages)), F.col("pages") * template_share)
+    # The share bounds a host's list: at most 1 / template_share times the mean number of subtrees of a page.
     templates = (
-        subtrees.join(repeated, ["host", "digest"]).groupBy("content").agg(F.collect_list("starts").alias("template"))
+        counted.join(hosts, "host")
+        .where(F.col("count") >= many)
+        .groupBy("host")
+        .agg(F.collect_list("subtree").alias("template"))
+        .checkpoint()
     )
+    listed = templates.agg(F.sum(F.size("template") + F.char_length("host"))).first()[0] or 0
     return (
-        page.join(templates, "content", "left")
+        page.join(F.broadcast(templates) if listed <= BROADCAST_ITEMS else templates, "host", "left")
         .select("page_id", "url", "html", "template")
         .mapInArrow(
-            _per_page(
-                extracted,
-                ["page_id", "url", "text", "n_chars"],
-                [long, text, text, long],
-            ),
+            _per_page(extracted, ["page_id", "url", "text", "n_chars"], [long, text, text, long]),
             "page_id long, url string, text string, n_chars long",
         )
     )
