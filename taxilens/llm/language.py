@@ -2,8 +2,8 @@
 
 Training counts words per language on a bounded sample of labelled rows.  A
 known word adds its log frequency in each language.  An unseen word is scored
-by its characters: at each of them the longest n-gram that training saw, down
-to single characters.
+by its character n-grams: by those of the longest length of which training saw
+any, down to single characters.
 """
 
 from __future__ import annotations
@@ -35,12 +35,6 @@ class LanguageModel(NamedTuple):
     grams: dict[str, np.ndarray]
 
 
-def grams_at(word: str, start: int) -> Iterator[str]:
-    """N-grams of a word with marked ends that begin at ``start``, longest first."""
-    for end in range(min(len(word), start + LONGEST_GRAM), start, -1):
-        yield word[start:end]
-
-
 def train_language_model(
     labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", rows_per_language: int = ROWS_PER_LANGUAGE
 ) -> LanguageModel:
@@ -71,9 +65,9 @@ def train_language_model(
     for word, lang, n in counts[["word", "lang", "n"]].itertuples(index=False):
         words[word][column[lang]] += n
         marked = f" {word} "
-        for start in range(len(marked)):
-            for gram in grams_at(marked, start):
-                grams[gram][column[lang]] += n
+        for length in range(1, LONGEST_GRAM + 1):
+            for start in range(len(marked) - length + 1):
+                grams[marked[start : start + length]][column[lang]] += n
     return LanguageModel(languages, _log_frequencies(words), _log_frequencies(grams))
 
 
@@ -90,10 +84,14 @@ class _Scorer(dict):
     def __init__(self, model: LanguageModel):
         self.model = model
         self.letters = regex.compile(NOT_LETTERS)
+        self.gram_rows = {gram: row for row, gram in enumerate(model.grams, 1)}
+        self.gram_scores = np.array([np.zeros(len(model.languages)), *model.grams.values()], np.float32)
         self.scores = np.zeros((CACHED_WORDS + 1, len(model.languages)), np.float32)
 
     def __missing__(self, word: bytes) -> int:
-        plain = self.letters.sub("", word.decode("utf-8", "replace").lower())
+        plain = word.decode("utf-8", "replace").lower()
+        if not plain.isalpha():
+            plain = self.letters.sub("", plain)
         row = len(self) + 1 if plain else 0
         if plain:
             known = self.model.words.get(plain)
@@ -102,14 +100,12 @@ class _Scorer(dict):
         return row
 
     def _by_grams(self, marked: str) -> np.ndarray:
-        found = []
-        for start in range(len(marked)):
-            for gram in grams_at(marked, start):
-                score = self.model.grams.get(gram)
-                if score is not None:
-                    found.append(score)
-                    break
-        return np.mean(found, axis=0) if found else self.scores[0]
+        """Mean score of the word's n-grams, of the longest length of which any is known."""
+        for n in range(LONGEST_GRAM, 0, -1):
+            found = list(filter(None, map(self.gram_rows.get, [marked[i : i + n] for i in range(len(marked) - n + 1)])))
+            if found:
+                return np.add.reduce(self.gram_scores[found]) / len(found)
+        return self.scores[0]
 
     def predict(self, text: str) -> tuple[str, float]:
         total, any_letter = np.zeros(len(self.model.languages)), False

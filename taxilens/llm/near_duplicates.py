@@ -45,7 +45,7 @@ class NearDuplicateRule:
     percent: int = 75
     bands: int = 32
     rows: int = 4
-    contested_hashes: int = 1024
+    contested_hashes: int = 2048
     estimate_miss: float = 1e-7
 
     @property
