@@ -49,9 +49,6 @@ FEED_COLUMNS = (
     "airport_fee",
 )
 
-# Lookup rows above this count are never broadcast; the join then shuffles.
-MAX_BROADCAST_LOOKUP_ROWS = 200_000
-
 
 @dataclass(frozen=True)
 class Profile:

@@ -2,7 +2,6 @@
 
 from taxilens.operators.prepare import (
     add_time_features,
-    bounded_broadcast,
     filter_valid_trips,
     join_zone,
     tag_source,
@@ -13,7 +12,6 @@ from taxilens.operators.prepare import (
 
 __all__ = [
     "add_time_features",
-    "bounded_broadcast",
     "filter_valid_trips",
     "join_zone",
     "tag_source",

@@ -44,9 +44,7 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    max_iterations: int = 400,
     check_every: int = 10,
-    max_broadcast_nodes: int = 2_000_000,
     edges_per_partition: int = 2_000_000,
 ) -> DataFrame:
     """Weighted PageRank with uniform teleport and dangling mass spread to all nodes.
@@ -58,9 +56,8 @@ def pagerank(
     the ranks are ``x`` normalised to sum to 1.  Iteration runs in blocks of
     ``check_every`` steps, with a known-rate extrapolation between blocks
     (see :func:`_extrapolate`), and stops when the largest relative change of
-    the normalised vector over a block falls below ``tolerance``.  The node vector is broadcast into the
-    edge join when its counted size is within ``max_broadcast_nodes``;
-    otherwise the join shuffles.  Returns ``(node, rank)``.
+    the normalised vector over a block falls below ``tolerance``.  Returns
+    ``(node, rank)``.
     """
     nodes = _cut(nodes.select("node"))
     n = nodes.count()
@@ -83,24 +80,22 @@ def pagerank(
     links = links.repartition(parts, "dst").persist()
     links.count()
     base = F.lit(1.0 / n)
-    spread = F.broadcast if n <= max_broadcast_nodes else (lambda df: df)
 
     def step(x: DataFrame) -> DataFrame:
         return (
-            links.join(spread(x.select(F.col("node").alias("src"), "x")), "src")
+            links.join(x.select(F.col("node").alias("src"), "x"), "src")
             .groupBy("dst")
             .agg((base + F.sum(F.col("x") * F.col("p"))).alias("x"))
             .withColumnRenamed("dst", "node")
         )
 
     x = _cut(nodes.select("node", base.alias("x")))
-    iteration, block, extrapolate, last_change = 0, 0, True, float("inf")
-    while iteration < max_iterations:
+    block, extrapolate, last_change = 0, True, float("inf")
+    while True:
         previous = x
         for _ in range(check_every - 1):
             x = step(x)
         before_last, x = x, step(x)
-        iteration += check_every
         block += 1
         if extrapolate and block >= 2:
             x = _extrapolate(x, before_last, damping)
@@ -135,9 +130,10 @@ def _extrapolate(x: DataFrame, before: DataFrame, damping: float) -> DataFrame:
 
 def _normalised_change(x: DataFrame, previous: DataFrame) -> float | None:
     """Largest relative difference between two vectors, each scaled to sum 1."""
-    a = x.select("node", (F.col("x") / F.sum("x").over(Window.partitionBy())).alias("a"))
-    b = previous.select("node", (F.col("x") / F.sum("x").over(Window.partitionBy())).alias("b"))
-    return a.join(b, "node").select(F.max(F.abs(F.col("a") - F.col("b")) / F.col("a"))).first()[0]
+    scale = x.select(F.sum("x")).scalar(), previous.select(F.sum("x")).scalar()
+    both = x.join(previous.select("node", F.col("x").alias("_before")), "node")
+    a, b = F.col("x") / scale[0], F.col("_before") / scale[1]
+    return both.select(F.max(F.abs(a - b) / a)).first()[0]
 
 
 def component_ids(edges: DataFrame, left: str = "src", right: str = "dst") -> DataFrame:
@@ -184,7 +180,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("label"))
 
 
-def hop_distances(nodes: DataFrame, edges: DataFrame, source, max_iterations: int = 100_000) -> DataFrame:
+def hop_distances(nodes: DataFrame, edges: DataFrame, source) -> DataFrame:
     """Fewest directed hops from ``source`` to each reachable node (breadth-first).
 
     Each round expands the current frontier by one hop and keeps the nodes not
@@ -194,7 +190,7 @@ def hop_distances(nodes: DataFrame, edges: DataFrame, source, max_iterations: in
     reached = _cut(nodes.where(F.col("node") == F.lit(source)).select("node", F.lit(0).alias("hops")))
     frontier = reached
     hops = 0
-    while hops < max_iterations and frontier.limit(1).count() > 0:
+    while not frontier.isEmpty():
         hops += 1
         step = (
             links.join(frontier.select(F.col("node").alias("src")), "src")

@@ -78,18 +78,6 @@ def add_time_features(df: DataFrame, profile: Profile) -> DataFrame:
     return df.withColumns(columns)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = config.MAX_BROADCAST_LOOKUP_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it provably holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows of the (small, projected)
-    side.  Above the bound the frame is returned unmarked and the join falls
-    back to a shuffle.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def zone_names(zones: DataFrame, value: str = "Zone") -> DataFrame:
     """Project a lookup to an integer key and one value column.
 
@@ -107,7 +95,7 @@ def join_zone(trips: DataFrame, lookup: DataFrame, key: str, name: str) -> DataF
     """Left-join a projected lookup (see :func:`zone_names`) on ``key``.
 
     Unmatched or null keys give a null ``name``; every matching lookup row
-    yields one output row.  ``lookup`` should already be broadcast-checked.
+    yields one output row.
     """
     joined = trips.join(lookup, trips[key] == lookup["_zone_key"], "left")
     return joined.withColumnRenamed("_zone_value", name).drop("_zone_key")

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from taxilens import config
 from taxilens.functions import duration_minutes, pickup_date
-from taxilens.operators.prepare import bounded_broadcast, validity_checks
+from taxilens.operators.prepare import validity_checks
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -79,7 +79,7 @@ def trip_quality_report(unified: DataFrame, zones: DataFrame) -> DataFrame:
     tiny aggregation totals them per fleet.  The feeds are scanned once.
     """
     broken = validity_checks("duration_min")
-    ids = bounded_broadcast(
+    ids = (
         zones.select(F.col("LocationID").try_cast("bigint").alias("_known")).where(F.col("_known").isNotNull()).distinct()
     )
     rows = unified.groupBy("taxi_type", *config.FEED_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
@@ -193,7 +193,7 @@ def unmatched_location_ids(unified: DataFrame, zones: DataFrame) -> DataFrame:
         F.count_if(F.col("taxi_type") == config.YELLOW).alias("yellow_trips"),
         F.count_if(F.col("taxi_type") == config.GREEN).alias("green_trips"),
     )
-    ids = bounded_broadcast(
+    ids = (
         zones.select(F.col("LocationID").try_cast("bigint").alias("_known")).where(F.col("_known").isNotNull()).distinct()
     )
     return counts.join(ids, counts["location_id"] == ids["_known"], "left_anti")
@@ -289,7 +289,7 @@ def enrichment_audit(unified: DataFrame, zones: DataFrame) -> DataFrame:
     broadcast table (one row per lookup id).
     """
     per_id = zones.select(F.col("LocationID").try_cast("bigint").alias("_id"), "Zone").where(F.col("_id").isNotNull())
-    matches = bounded_broadcast(
+    matches = (
         per_id.groupBy("_id").agg(
             F.count(F.lit(1)).alias("_matches"), F.count_if(F.col("Zone").isNotNull()).alias("_named")
         )

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from taxilens.config import TABLE_PROFILE, Profile
 from taxilens.operators.prepare import (
     add_time_features,
-    bounded_broadcast,
     join_zone,
     valid_trips,
     zone_names,
@@ -32,7 +31,7 @@ def enriched_trips(
     and ``Zone`` are used, so no other lookup column can clash.
     """
     trips = add_time_features(valid_trips(feeds, profile.duration), profile)
-    lookup = bounded_broadcast(zone_names(zones))
+    lookup = zone_names(zones)
     trips = join_zone(trips, lookup, "PULocationID", profile.pickup_zone)
     trips = join_zone(trips, lookup, "DOLocationID", profile.dropoff_zone)
     front = ["DOLocationID", "PULocationID"]

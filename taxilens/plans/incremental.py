@@ -28,6 +28,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from taxilens import config
 from taxilens.config import TABLE_PROFILE
@@ -62,9 +63,10 @@ def read_loads(
     return df.drop(LOAD, MONTH)
 
 
-def read_load(spark: SparkSession, root: str, load_id: str) -> DataFrame:
+def read_load(spark: SparkSession, root: str, load_id: str, schema: StructType | None = None) -> DataFrame:
     """One load of a stored table, without its month folder column."""
-    return spark.read.parquet(_load_path(root, load_id)).drop(MONTH)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(_load_path(root, load_id)).drop(MONTH)
 
 
 def delivery_months(delivery: DataFrame) -> list[str | None]:
@@ -182,10 +184,11 @@ def incremental_enriched_append(
     if not done:
         others = read_loads(spark, stored_yellow_root, exclude=delivery_id, months=delivery_months(delivery))
         write_load(new_delivery_rows(delivery, others), stored_yellow_root, delivery_id)
-        new_rows = read_load(spark, stored_yellow_root, delivery_id)
+        # A delivery without new rows leaves a load without files, which has no schema of its own.
+        new_rows = read_load(spark, stored_yellow_root, delivery_id, others.schema)
         enriched = enriched_trips({config.YELLOW: new_rows}, zones, TABLE_PROFILE)
         write_load(enriched, table_root, delivery_id)
-        written = read_load(spark, table_root, delivery_id).count()
+        written = read_load(spark, table_root, delivery_id, enriched.schema).count()
         _record_delivery(spark, table_root, delivery_id, written)
     return read_loads(spark, table_root)
 

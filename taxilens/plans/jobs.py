@@ -20,7 +20,8 @@ from taxilens.plans.datasets import enriched_trips
 from taxilens.session import job_dir
 from taxilens.streaming import pipelines as streaming
 from taxilens.sources import tables as sources_tables
-from taxilens.sources.feeds import TripData
+from taxilens.sinks.files import path_exists
+from taxilens.sources.feeds import FEED_SCHEMA, GREEN_FEED_SCHEMA, TripData
 
 
 def _table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,10 +298,15 @@ def _feed_roots(data: TripData) -> dict[str, str]:
     return {YELLOW: data.path("yellow_trips"), GREEN: data.path("green_trips")}
 
 
+def _publish_location(spark: SparkSession, data_dir: str) -> str:
+    inputs = TripData(spark, data_dir).identity("yellow_trips", "green_trips", "taxi_zones")
+    return job_dir(spark, "publish_trip_tables", data_dir, inputs)
+
+
 def publish_trip_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish trips and both table-profile reports as tables; return their row counts."""
     data = TripData(spark, data_dir)
-    location = job_dir(spark, "publish_trip_tables", data_dir)
+    location = _publish_location(spark, data_dir)
     return pipelines.publish_trip_tables(
         spark, _feed_roots(data), data.path("taxi_zones"), "taxi_trips", location
     )
@@ -314,30 +320,40 @@ def publish_dated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to ten rows of the published trip table, in no particular order."""
-    data = TripData(spark, data_dir)
-    root = job_dir(spark, "trip_table", data_dir)
-    published = incremental.publish_trips_load(spark, root, data.feeds(), data.zones)
-    return sources_tables.preview_rows(published, 10)
+    """Up to ten rows of the published trip table, in no particular order.
+
+    Reads the table that :func:`publish_trip_tables` wrote, and publishes it
+    first if there is none yet or its inputs have changed since.
+    """
+    location = _publish_location(spark, data_dir)
+    if not path_exists(spark, f"{location}/{pipelines.TRIP_TABLE}/_SUCCESS"):
+        publish_trip_tables(spark, data_dir)
+    return sources_tables.preview_rows(spark.read.parquet(f"{location}/{pipelines.TRIP_TABLE}"), 10)
 
 
 def merge_late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored yellow feed after merging its late delivery."""
+    """The stored yellow feed after merging its late delivery.
+
+    The store belongs to one state of the yellow feed; a delivery is known by
+    its files, so another one is added to those merged before.
+    """
     data = TripData(spark, data_dir)
-    root = job_dir(spark, "stored_yellow", data_dir)
-    return incremental.merge_late_delivery(spark, root, data.yellow_late, "yellow_late", initial=data.yellow)
+    root = job_dir(spark, "stored_yellow", data_dir, data.identity("yellow_trips"))
+    delivery_id = f"late-{data.identity('yellow_late')}"
+    return incremental.merge_late_delivery(spark, root, data.yellow_late, delivery_id, initial=data.yellow)
 
 
 def incremental_enriched_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published trip table after appending the late delivery's new trips."""
     data = TripData(spark, data_dir)
-    table_root = job_dir(spark, "trip_table_incremental", data_dir)
-    yellow_root = job_dir(spark, "stored_yellow_incremental", data_dir)
+    inputs = data.identity("yellow_trips", "green_trips", "taxi_zones")
+    table_root = job_dir(spark, "trip_table_incremental", data_dir, inputs)
+    yellow_root = job_dir(spark, "stored_yellow_incremental", data_dir, inputs)
     incremental.publish_trips_load(spark, table_root, data.feeds(), data.zones)
     if not incremental.has_load(spark, yellow_root, "initial"):
         incremental.write_load(data.yellow, yellow_root, "initial")
     return incremental.incremental_enriched_append(
-        spark, table_root, yellow_root, data.yellow_late, "yellow_late", data.zones
+        spark, table_root, yellow_root, data.yellow_late, f"late-{data.identity('yellow_late')}", data.zones
     )
 
 
@@ -445,28 +461,39 @@ def zone_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.zone_clusters(_table(spark, data_dir))
 
 
+def _trips_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Table-profile trips without the copies that repeated lookup rows make."""
+    data = TripData(spark, data_dir)
+    return enriched_trips(data.feeds(), data.zones.dropDuplicates(["LocationID"]), TABLE_PROFILE)
+
+
 def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly pickups per zone forecast for the week after the reporting period."""
-    return analytics.zone_demand_forecast(_table(spark, data_dir))
+    return analytics.zone_demand_forecast(_trips_once(spark, data_dir))
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid trip scored against the typical trip of its route."""
-    return analytics.trip_anomaly_scores(_table(spark, data_dir))
+    return analytics.trip_anomaly_scores(_trips_once(spark, data_dir))
 
 
 # Streaming jobs -------------------------------------------------------------
 #
-# The delivery folder serves as the landing folder; each feed is the stream of
-# files matching its table name.  Checkpoints and outputs sit in the job's
+# Each feed is the stream of the files of its table.  Checkpoints and outputs sit in the job's
 # shared folder, so a second run resumes from the checkpoint and adds nothing.
 
 
-def _streams(spark: SparkSession, data_dir: str, names: dict[str, str]) -> dict[str, DataFrame]:
-    return {label: streaming.feed_stream(spark, data_dir, f"{table}.parquet") for label, table in names.items()}
+_FLEETS = {YELLOW: "yellow_trips", GREEN: "green_trips"}
 
 
-_FLEETS = {YELLOW: "yellow_trips", GREEN: "green_trips"}
+def _streams(spark: SparkSession, data_dir: str, names: dict[str, str]) -> dict[str, DataFrame]:
+    """Each feed as a stream: its one file, or all files that arrive below its folder."""
+    data = TripData(spark, data_dir)
+    schemas = {"green_trips": GREEN_FEED_SCHEMA}
+    return {
+        label: streaming.feed_stream(spark, data.path(table), schema=schemas.get(table, FEED_SCHEMA))
+        for label, table in names.items()
+    }
 
 
 def stream_enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:

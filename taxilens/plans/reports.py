@@ -363,9 +363,7 @@ def airport_trip_summary(valid: DataFrame, zones: DataFrame) -> DataFrame:
     Airport ids are the distinct ids with an ``Airports`` lookup row, so a
     repeated lookup row does not repeat a trip.
     """
-    from taxilens.operators.prepare import bounded_broadcast
-
-    airports = bounded_broadcast(
+    airports = (
         zones.where(F.col("service_zone") == "Airports")
         .select(F.col("LocationID").try_cast("bigint").alias("_airport"))
         .where(F.col("_airport").isNotNull())
@@ -488,9 +486,9 @@ def daily_fleet_volume(enriched: DataFrame) -> DataFrame:
 
 def borough_summary(valid: DataFrame, zones: DataFrame) -> DataFrame:
     """Per pickup borough: trips, revenue, mean distance and yellow share."""
-    from taxilens.operators.prepare import bounded_broadcast, join_zone, zone_names
+    from taxilens.operators.prepare import join_zone, zone_names
 
-    with_borough = join_zone(valid, bounded_broadcast(zone_names(zones, "Borough")), "PULocationID", "pickup_borough")
+    with_borough = join_zone(valid, zone_names(zones, "Borough"), "PULocationID", "pickup_borough")
     return with_borough.groupBy("pickup_borough").agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum("total_amount").alias("revenue"),

@@ -11,6 +11,7 @@ import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Declared schema of a trip feed (the yellow fleet's types and order).
@@ -39,6 +40,20 @@ FEED_SCHEMA = T.StructType(
 )
 
 
+# The green fleet counts passengers in whole numbers.
+GREEN_FEED_SCHEMA = T.StructType(
+    [T.StructField(f.name, T.LongType()) if f.name == "passenger_count" else f for f in FEED_SCHEMA]
+)
+
+
+def files_identity(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and change times of the files at ``path``; reads none of them."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    names = F.concat_ws("|", F.regexp_extract("path", "[^/]*$", 0), "length", F.col("modificationTime").cast("double"))
+    listed = files.select(names.alias("name")).agg(F.sort_array(F.collect_list("name")).alias("names"))
+    return listed.select(F.sha1(F.concat_ws("\n", "names"))).first()[0][:16]
+
+
 def read_feed(
     spark: SparkSession,
     root: str,
@@ -72,6 +87,10 @@ class TripData:
     def path(self, name: str) -> str:
         return os.path.join(self.data_dir, f"{name}.parquet")
 
+    def identity(self, *names: str) -> str:
+        """Changes whenever a file of one of these tables does."""
+        return "-".join(files_identity(self.spark, self.path(name)) for name in names)
+
     def table(self, name: str) -> DataFrame:
         return read_feed(self.spark, self.path(name))
 

@@ -13,7 +13,7 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -27,12 +27,14 @@ from taxilens.sources.feeds import FEED_SCHEMA
 
 def feed_stream(
     spark: SparkSession,
-    folder: str,
+    path: str,
     pattern: str = "*.parquet",
     schema: StructType | None = None,
     max_files_per_trigger: int = 256,
 ) -> DataFrame:
-    """Stream the Parquet files of ``folder`` whose names match ``pattern``.
+    """Stream the Parquet files at ``path`` whose names match ``pattern``.
+
+    ``path`` is one file or a folder, searched at every depth.
 
     A stream needs its schema up front.  Without ``schema`` it is read from
     the footers of the files already present (no rows are read), since
@@ -44,12 +46,12 @@ def feed_stream(
     """
     if schema is None:
         try:
-            schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+            schema = spark.read.option("pathGlobFilter", pattern).parquet(path).schema
         except AnalysisException:
             schema = FEED_SCHEMA
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
     reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def _run(query: StreamingQuery) -> None:
@@ -194,20 +196,27 @@ def stream_windowed_trip_counts(
 
     A window is emitted once the watermark (latest pickup seen minus
     ``delay``) passes its end; trips arriving after that are discarded by the
-    engine.  Append mode, so each window is written exactly once.  Watermarks
-    need a zoned timestamp, so the wall-clock pickup is read in the session
-    time zone for event time and window bounds are given back as wall-clock.
+    engine.  Append mode, so each window is written exactly once.  Event time
+    counts the seconds of the wall clock, so no time zone shifts a window.
+    Pickups later than now come from broken meter clocks: they would close
+    every window at once, so they are left out here and remain in the trip table.
     """
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+
+    def wall_clock(bound: str) -> Column:
+        return F.timestamp_add("SECOND", F.unix_timestamp(bound), epoch)
+
     counts = (
         enriched_trips(feeds, zones, TABLE_PROFILE)
-        .withColumn("_event_time", F.col("tpep_pickup_datetime").cast("timestamp"))
+        .withColumn("_event_time", F.timestamp_seconds(F.unix_timestamp("tpep_pickup_datetime")))
+        .where(F.col("_event_time") <= F.current_timestamp())
         .withWatermark("_event_time", delay)
         .groupBy("tpep_pickup_zone", F.window("_event_time", "15 minutes"))
         .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
         .select(
             "tpep_pickup_zone",
-            F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-            F.col("window.end").cast("timestamp_ntz").alias("window_end"),
+            wall_clock("window.start").alias("window_start"),
+            wall_clock("window.end").alias("window_end"),
             "trips",
             "revenue",
         )
@@ -236,7 +245,8 @@ def _side_output_batches(on_time_path: str, late_path: str, marks_path: str, del
                 f"{on_time_path}/batch={batch_id}"
             )
             tagged.where(F.col("_late")).drop("_late").write.mode("overwrite").parquet(f"{late_path}/batch={batch_id}")
-            newest = tagged.agg(F.max(pickup)).first()[0]
+            # A pickup later than now comes from a broken meter clock and moves no watermark.
+            newest = tagged.where(pickup <= F.localtimestamp()).agg(F.max(pickup)).first()[0]
         finally:
             tagged.unpersist()
         candidates = [w for w in (watermark, newest and newest - dt.timedelta(seconds=delay_seconds)) if w is not None]

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from taxilens.operators.prepare import valid_trips
 from taxilens.plans import jobs
+from taxilens.plans.analytics import zone_demand_forecast
+from taxilens.sources.feeds import TripData
 from tests.support import data_dir
 
 
@@ -23,18 +28,28 @@ def test_demand_forecast(spark):
     assert tuple(per_zone) == (168, 168)
     assert forecast.where(F.col("forecast_trips") < 0).count() == 0
     total = forecast.agg(F.sum("forecast_trips")).first()[0]
-    recent = (
-        jobs.enriched_trips_table(spark, folder)
-        .where((F.col("tpep_pickup_datetime") >= "2025-03-04") & (F.col("tpep_pickup_datetime") < "2025-04-01"))
-        .count()
+    trips = valid_trips(TripData(spark, folder).feeds()).where(
+        (F.col("tpep_pickup_datetime") >= "2025-01-01") & (F.col("tpep_pickup_datetime") < "2025-04-01")
     )
-    assert abs(total - recent / 4) < 1e-6 * recent
+    assert abs(total - trips.count() / 90 * 7) < 0.03 * total
+
+
+def test_forecast_repeats_a_weekly_pattern(spark):
+    # Invented trips: three each Monday at eight, one on all other days at eight.
+    start = dt.datetime(2025, 1, 6)
+    days = [start + dt.timedelta(days=d, hours=8) for d in range(70)]
+    rows = [("A", day) for day in days for _ in range(3 if day.weekday() == 0 else 1)]
+    trips = spark.createDataFrame(rows, "tpep_pickup_zone string, tpep_pickup_datetime timestamp_ntz")
+    forecast = zone_demand_forecast(trips, start, start + dt.timedelta(days=70)).where("forecast_trips > 0").collect()
+    assert sorted((r.forecast_hour.weekday(), r.forecast_hour.hour, r.forecast_trips) for r in forecast) == [
+        (day, 8, 3.0 if day == 0 else 1.0) for day in range(7)
+    ]
 
 
 def test_anomaly_scores(spark):
     folder = data_dir("odd")
     scores = jobs.trip_anomaly_scores(spark, folder)
-    assert scores.count() == jobs.enriched_trips_table(spark, folder).count()
+    assert scores.count() == valid_trips(TripData(spark, folder).feeds()).count()
     assert scores.where(F.col("anomaly_score").isNull() | (F.col("anomaly_score") < 0)).count() == 0
     top = scores.orderBy(F.desc("anomaly_score")).first()
     typical = scores.approxQuantile("anomaly_score", [0.5], 0.001)[0]

@@ -19,7 +19,7 @@ from taxilens.functions import (
     week_start,
     weekday_name,
 )
-from taxilens.operators.prepare import bounded_broadcast, join_zone, zone_names
+from taxilens.operators.prepare import join_zone, zone_names
 from taxilens.sinks.tables import create_namespace, overwrite_table
 
 T = dt.datetime
@@ -68,16 +68,17 @@ def _plan(df) -> str:
     return out.getvalue()
 
 
-def test_broadcast_only_below_bound(spark):
+def test_zone_join_follows_the_size_threshold(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         trips = spark.range(1000).select(F.col("id").alias("PULocationID"))
         zones = spark.range(50).select(F.col("id").alias("LocationID"), F.concat(F.lit("Z"), F.col("id")).alias("Zone"))
-        small = join_zone(trips, bounded_broadcast(zone_names(zones), max_rows=100), "PULocationID", "zone")
-        large = join_zone(trips, bounded_broadcast(zone_names(zones), max_rows=10), "PULocationID", "zone")
-        assert "BroadcastHashJoin" in _plan(small)
-        assert "BroadcastHashJoin" not in _plan(large) and "SortMergeJoin" in _plan(large)
-        assert small.where(F.col("zone").isNotNull()).count() == large.where(F.col("zone").isNotNull()).count() == 50
+        joined = join_zone(trips, zone_names(zones), "PULocationID", "zone")
+        assert "SortMergeJoin" in _plan(joined)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        joined = join_zone(trips, zone_names(zones), "PULocationID", "zone")
+        assert "BroadcastHashJoin" in _plan(joined)
+        assert joined.where(F.col("zone").isNotNull()).count() == 50
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 

@@ -135,3 +135,19 @@ def test_quarantine_tables(spark, scratch):
     expected_valid = unified.count() - rejected.count()
     assert valid.count() == expected_valid
     assert "reject_reasons" not in valid.columns and "duration_min" in valid.columns
+
+
+def test_jobs_keep_every_delivery_and_notice_changed_feeds(spark, scratch):
+    folder = os.path.join(scratch, "deliveries")
+    source = data_dir("sf0.001")
+    for table in ("yellow_trips", "green_trips", "taxi_zones"):
+        spark.read.parquet(f"{source}/{table}.parquet").coalesce(1).write.parquet(f"{folder}/{table}.parquet")
+    late = spark.read.parquet(f"{source}/yellow_late.parquet")
+    counts = []
+    for part in (0, 1, 1):
+        some = late.where(F.pmod(F.xxhash64("tpep_pickup_datetime"), F.lit(2)) == part)
+        some.coalesce(1).write.mode("overwrite").parquet(f"{folder}/yellow_late.parquet")
+        counts.append((jobs.merge_late_deliveries(spark, folder).count(), jobs.incremental_enriched_append(spark, folder).count()))
+    whole = jobs.merge_late_deliveries(spark, source).count(), jobs.incremental_enriched_append(spark, source).count()
+    assert counts[0] < counts[1] == counts[2] == whole
+    assert jobs.preview_rows(spark, folder).count() == 10
