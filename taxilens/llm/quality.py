@@ -5,7 +5,8 @@ Expectation maximisation estimates, without labels, how often each rule votes
 either way on good and on bad documents, and each document gets the probability
 that it is good given its votes.  Votes are counted per pattern over all
 documents first, so the estimation handles at most 3^rules rows however large
-the corpus is.
+the corpus is.  What is bad must show in several documents and ways: a corpus
+of a few hundred rows may be too small to tell.
 """
 
 from __future__ import annotations
@@ -213,7 +214,7 @@ def document_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     judged = _judged(rows, "text").drop("text").checkpoint()
-    return _verdict(judged)
+    return _verdict(judged).select("id", "measures", "votes", "base_failed", "quality", "kept")
 
 
 def keep_good_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
