@@ -273,15 +273,17 @@ def near_duplicate_groups(
         .dropDuplicates(["id"])
         .mapInArrow(_sketcher(rule), "head long, sketch array<long>")
     )
-    rest = contested.join(longer, "head").checkpoint()
+    rest = contested.join(longer, "head").join(classes.select("head", "bands"), "head").checkpoint()
     left, right = (
-        rest.select("bucket", *(F.col(c).alias(f"{c}_{side}") for c in ("head", "component", "sketch")))
+        rest.select("bucket", *(F.col(c).alias(f"{c}_{side}") for c in ("head", "component", "sketch", "bands")))
         for side in "ab"
     )
     across = (
         left.join(right, "bucket")
         .where("head_a > head_b and component_a != component_b")
         .where(may_link(F.col("sketch_a"), F.col("sketch_b"), rule, rule.contested_hashes))
+        # A pair comes from one of its common buckets only.
+        .where(F.col("bucket") == F.array_min(F.array_intersect("bands_a", "bands_b")))
         .select(F.col("head_a").alias("a"), F.col("head_b").alias("b"))
         .distinct()
         .join(first, ["a", "b"], "left_anti")
