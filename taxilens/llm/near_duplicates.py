@@ -54,6 +54,7 @@ class NearDuplicateRule:
 
 
 BITS = 2
+TILE = 512
 
 
 def shingles(words: Words, n_texts: int, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -187,6 +188,67 @@ def may_link(a: Column, b: Column, rule: NearDuplicateRule, hashes: int) -> Colu
     return estimated_similarity(a, b, hashes) >= least - 1e-9
 
 
+def _tiled(members: DataFrame) -> DataFrame:
+    """Rows of each bucket dealt into blocks, and sent to every pair of blocks they belong to.
+
+    A tile holds two blocks of about ``TILE`` rows at most, so a large bucket
+    is compared in many tasks and none holds it whole.
+    """
+    return (
+        members.withColumn("block", F.pmod(F.xxhash64("head"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .select("bucket", "head", "component", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    )
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Batches that end with a tile's last row, each with the bounds of its tiles."""
+    held = None
+    for batch in batches:
+        rows = batch if held is None else pa.concat_batches([held, batch])
+        keys = np.stack([rows.column(c).to_numpy() for c in ("bucket", "low", "high")])
+        starts = np.concatenate(([0], np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1))
+        yield rows.slice(0, starts[-1]), starts
+        held = rows.slice(starts[-1])
+    if held is not None:
+        yield held, np.array([0, held.num_rows])
+
+
+def _comparer(rule: NearDuplicateRule) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs of different components within a tile that may reach the threshold."""
+    hashes, words = rule.contested_hashes, rule.contested_hashes // 64
+    least = least_matches(rule, hashes)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, bounds in _whole_tiles(batches):
+            if not rows.num_rows:
+                continue
+            bucket, head, component, block, low, high = (
+                rows.column(c).to_numpy() for c in ("bucket", "head", "component", "block", "low", "high")
+            )
+            sketch, bands = (rows.column(c).flatten().to_numpy().reshape(len(head), -1) for c in ("sketch", "bands"))
+            left, right = [], []
+            for start, end in zip(bounds, bounds[1:]):
+                for i in range(start, end - 1):
+                    rest = slice(i + 1, end)
+                    apart = component[rest] != component[i]
+                    if low[i] != high[i]:
+                        apart &= block[rest] != block[i]
+                    others = np.flatnonzero(apart) + i + 1
+                    differ = sketch[others] ^ sketch[i]
+                    unequal = np.bitwise_count((differ[:, :words] | differ[:, words:]).view(np.uint64)).sum(axis=1, dtype=int)
+                    others = others[hashes - unequal >= least]
+                    # A pair comes from the first of its common buckets only.
+                    shared = (bands[others] == bands[i]).argmax(axis=1)
+                    others = others[bands[i][shared] == bucket[i]]
+                    left.append(np.maximum(head[others], head[i]))
+                    right.append(np.minimum(head[others], head[i]))
+            if left:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (left, right)], ["a", "b"])
+
+    return compare
+
+
 def _confirmer(rule: NearDuplicateRule) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: tuple[int | None, np.ndarray | None] = (None, None)
@@ -263,29 +325,23 @@ def near_duplicate_groups(
     )
     open_buckets = (
         placed.groupBy("bucket")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low != high")
-        .select("bucket")
+        .agg(F.count("*").alias("n"), F.min("component").alias("first"), F.max("component").alias("last"))
+        .where("first != last")
+        .select("bucket", F.ceil(F.col("n") / TILE).alias("blocks"))
     )
     contested = placed.join(open_buckets, "bucket").checkpoint()
     longer = (
         texts.join(contested.select(F.col("head").alias("id")).distinct(), "id")
         .dropDuplicates(["id"])
         .mapInArrow(_sketcher(rule), "head long, sketch array<long>")
-    )
-    rest = contested.join(longer, "head").join(classes.select("head", "bands"), "head").checkpoint()
-    left, right = (
-        rest.select("bucket", *(F.col(c).alias(f"{c}_{side}") for c in ("head", "component", "sketch", "bands")))
-        for side in "ab"
+        .join(classes.select("head", "bands"), "head")
     )
     across = (
-        left.join(right, "bucket")
-        .where("head_a > head_b and component_a != component_b")
-        .where(may_link(F.col("sketch_a"), F.col("sketch_b"), rule, rule.contested_hashes))
-        # A pair comes from one of its common buckets only.
-        .where(F.col("bucket") == F.array_min(F.array_intersect("bands_a", "bands_b")))
-        .select(F.col("head_a").alias("a"), F.col("head_b").alias("b"))
-        .distinct()
+        _tiled(contested)
+        .join(longer, "head")
+        .repartition("bucket", "low", "high")
+        .sortWithinPartitions("bucket", "low", "high")
+        .mapInArrow(_comparer(rule), "a long, b long")
         .join(first, ["a", "b"], "left_anti")
     )
     found = _confirmed(across.checkpoint(), texts, rule)

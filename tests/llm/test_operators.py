@@ -127,6 +127,30 @@ def test_near_duplicates_equal_brute_force(docs):
     assert kept.columns == docs.columns and kept.count() == len(set(group.values()))
 
 
+def test_near_duplicates_of_a_family_compared_in_tiles(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE", 8)
+    pick = random.Random(3)
+    base = _texts(1, seed=9, words=150)[0].split()
+    rows = []
+    for i in range(120):
+        words = list(base)
+        for at in pick.sample(range(len(words)), pick.randrange(1, 12)):
+            words[at] = f"edit{i}x{at}"
+        rows.append((i, " ".join(words)))
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in (text.split() for _, text in rows)]
+    group = list(range(len(rows)))
+    changed = True
+    while changed:
+        changed = False
+        for a in range(len(sets)):
+            for b in range(len(sets)):
+                if group[b] < group[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                    group[a], changed = group[b], True
+    assert 1 < len(set(group)) < len(group)
+    found = _rows(near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [found[i].component_id for i in range(len(rows))] == group
+
+
 def test_shards_are_gapless_and_growth_moves_rows_only_to_the_new_one(spark):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("é").alias("text"))
     rows = sharding.assign_shards(docs).collect()
