@@ -19,18 +19,21 @@ from pyspark.sql import functions as F
 from taxilens.session import ensure_checkpoint_dir
 
 
-def trip_nodes(trips: DataFrame) -> DataFrame:
+def trip_pairs(trips: DataFrame) -> DataFrame:
+    """Trips per pickup and dropoff id, nulls included, stored so that the trips are read once."""
+    return _cut(trips.groupBy("PULocationID", "DOLocationID").agg(F.count(F.lit(1)).alias("w")))
+
+
+def trip_nodes(pairs: DataFrame) -> DataFrame:
     """Every non-null pickup or dropoff id: one ``node`` column."""
-    ids = trips.select(F.explode(F.array("PULocationID", "DOLocationID")).alias("node"))
+    ids = pairs.select(F.explode(F.array("PULocationID", "DOLocationID")).alias("node"))
     return ids.where(F.col("node").isNotNull()).distinct()
 
 
-def trip_edges(trips: DataFrame) -> DataFrame:
+def trip_edges(pairs: DataFrame) -> DataFrame:
     """Directed edges ``src -> dst`` with weight ``w`` = trips on that pair."""
-    return (
-        trips.where(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull())
-        .groupBy(F.col("PULocationID").alias("src"), F.col("DOLocationID").alias("dst"))
-        .agg(F.count(F.lit(1)).alias("w"))
+    return pairs.where(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull()).select(
+        F.col("PULocationID").alias("src"), F.col("DOLocationID").alias("dst"), "w"
     )
 
 

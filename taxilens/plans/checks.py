@@ -47,18 +47,6 @@ def write_quarantine(spark: SparkSession, unified: DataFrame, root: str) -> tupl
     return valid, rejected
 
 
-def split_valid_and_rejected(unified: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The valid trips and the quarantined rows (with their reasons).
-
-    Both come from one tagged frame, so a caller that persists it scans the
-    feeds once for both outputs.
-    """
-    tagged = with_reject_reasons(unified)
-    valid = tagged.where(F.size("reject_reasons") == 0).drop("reject_reasons")
-    rejected = tagged.where(F.size("reject_reasons") > 0)
-    return valid, rejected
-
-
 def _period_literal(value):
     return F.lit(value).cast("timestamp_ntz")
 
@@ -135,11 +123,16 @@ def feed_schema_check(spark: SparkSession, yellow: DataFrame, green: DataFrame)
 
 
 def duplicate_trip_report(feeds: dict[str, DataFrame]) -> DataFrame:
-    """Per source table: each row that occurs more than once, with its copy count."""
+    """Per source table: each row that occurs more than once, with its copy count.
+
+    Row hashes are counted first; whole rows are compared only where a hash repeats.
+    """
     labelled = [df.select(F.lit(name).alias("source"), *config.FEED_COLUMNS) for name, df in feeds.items()]
-    rows = reduce(DataFrame.unionByName, labelled)
+    rows = reduce(DataFrame.unionByName, labelled).withColumn("_hash", F.xxhash64("source", *config.FEED_COLUMNS))
+    repeated = rows.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash")
     return (
-        rows.groupBy("source", *config.FEED_COLUMNS)
+        rows.join(repeated, "_hash", "left_semi")
+        .groupBy("source", *config.FEED_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )

@@ -109,9 +109,16 @@ def new_delivery_rows(delivery: DataFrame, stored: DataFrame) -> DataFrame:
     stored row by its value, so a row repeated across a third of the store
     would land in one task.  Grouping by the row collapses repeats on each
     partition before the single shuffle, and grouping treats nulls (and NaN)
-    as equal, as whole-row equality requires.
+    as equal, as whole-row equality requires.  Only stored rows that share
+    their pickup time and zone with a delivery row can be equal to one, so the
+    rest of the store stays out of the shuffle.
     """
     columns = stored.columns
+    keys = delivery.select(
+        F.col("tpep_pickup_datetime").alias("_pickup"), F.col("PULocationID").alias("_zone")
+    ).distinct()
+    same = F.col("tpep_pickup_datetime").eqNullSafe(F.col("_pickup")) & F.col("PULocationID").eqNullSafe(F.col("_zone"))
+    stored = stored.join(keys, same, "left_semi")
     tagged = delivery.select(*columns).withColumn("_stored", F.lit(False)).unionByName(
         stored.withColumn("_stored", F.lit(True))
     )
@@ -196,22 +203,20 @@ def incremental_enriched_append(
 def monthly_partitioned_trips(
     spark: SparkSession, enriched: DataFrame, root: str, months: list[str] | None = None
 ) -> DataFrame:
-    """Write trips partitioned by pickup month; only the months written are replaced.
+    """Write trips partitioned by pickup month.
 
     Each task writes the months it holds (no shuffle: a month can be a third
     of the data, so it is never gathered into one task).  With ``months``
-    given, only those months are rewritten.  Returns trips per month, read
-    back from the dataset.
+    given, only those months are replaced, each in its own folder; otherwise
+    the whole dataset is.  A replaced month without trips is left empty.
+    Returns trips per month, read back from the dataset.
     """
     df = enriched.withColumn("pickup_month", pickup_month())
-    if months:
-        df = df.where(F.col("pickup_month").isin(months))
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("pickup_month")
-        .parquet(root)
-    )
+    if months is None:
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("pickup_month").parquet(root)
+    for month in months or []:
+        one = df.where(F.col("pickup_month") == month).drop("pickup_month")
+        one.write.mode("overwrite").parquet(f"{root.rstrip('/')}/pickup_month={month}")
     return (
         spark.read.parquet(root)
         .groupBy(F.col("pickup_month").cast("string").alias("pickup_month"))
@@ -306,14 +311,14 @@ def late_delivery_summary(stored: DataFrame, delivery: DataFrame, source: str) -
     start = F.lit(config.PERIOD_START).cast("timestamp_ntz")
     return per_row.agg(
         F.lit(source).alias("source"),
-        F.sum("_copies").alias("rows"),
+        F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.coalesce(F.sum(F.when(stored_too, F.col("_copies"))), F.lit(0)).alias("resent_rows"),
         F.count_if(~stored_too).alias("new_distinct_rows"),
-        (F.sum("_copies") - F.count(F.lit(1))).alias("repeats_in_delivery"),
+        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("repeats_in_delivery"),
         F.min("tpep_pickup_datetime").alias("min_pickup"),
         F.max("tpep_pickup_datetime").alias("max_pickup"),
-        F.sum(F.when(F.col("tpep_pickup_datetime") < start, F.col("_copies")).otherwise(0)).alias(
+        F.coalesce(F.sum(F.when(F.col("tpep_pickup_datetime") < start, F.col("_copies"))), F.lit(0)).alias(
             "pickups_before_period"
         ),
     )

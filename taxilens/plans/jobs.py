@@ -380,8 +380,8 @@ def restated_zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _trip_graph(spark: SparkSession, data_dir: str):
-    trips = valid_trips(TripData(spark, data_dir).feeds()).select("PULocationID", "DOLocationID")
-    return graph.trip_nodes(trips), graph.trip_edges(trips)
+    pairs = graph.trip_pairs(valid_trips(TripData(spark, data_dir).feeds()))
+    return graph.trip_nodes(pairs), graph.trip_edges(pairs)
 
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -279,15 +279,14 @@ def speed_outlier_trips(enriched: DataFrame, max_mph: float = 80.0) -> DataFrame
 def median_fare_by_zone(enriched: DataFrame) -> DataFrame:
     """Per pickup zone: exact median and 90th percentile of fare.
 
-    Spark's exact ``percentile`` keeps a map from distinct value to count per
-    group and merges the maps after the shuffle, so its memory grows with the
-    number of distinct fares of a zone (cents over a bounded range), not with
-    its trips.
+    Trips are counted per zone and fare first, so only distinct fares (cents
+    over a bounded range) reach the percentiles, weighted by their counts.
     """
-    return enriched.groupBy("tpep_pickup_zone").agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.percentile("fare_amount", 0.5).alias("median_fare"),
-        F.percentile("fare_amount", 0.9).alias("p90_fare"),
+    fares = enriched.groupBy("tpep_pickup_zone", "fare_amount").agg(F.count(F.lit(1)).alias("_n"))
+    return fares.groupBy("tpep_pickup_zone").agg(
+        F.sum("_n").alias("trips"),
+        F.percentile("fare_amount", 0.5, F.col("_n")).alias("median_fare"),
+        F.percentile("fare_amount", 0.9, F.col("_n")).alias("p90_fare"),
     )
 
 

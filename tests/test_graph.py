@@ -109,7 +109,8 @@ def test_small_graph_shapes(spark):
         [(1, 2), (2, 3), (3, 1), (1, 1), (4, 5), (5, None), (None, 6), (2, 7)],
         "PULocationID long, DOLocationID long",
     )
-    nodes, edges = graph.trip_nodes(trips), graph.trip_edges(trips)
+    pairs = graph.trip_pairs(trips)
+    nodes, edges = graph.trip_nodes(pairs), graph.trip_edges(pairs)
     labels = {r[0]: r[1] for r in graph.connected_components(nodes, edges).collect()}
     assert labels == {1: 1, 2: 1, 3: 1, 7: 1, 4: 4, 5: 4, 6: 6}
     hops = {r[0]: r[1] for r in graph.hop_distances(nodes, edges, 1).collect()}

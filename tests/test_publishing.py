@@ -107,6 +107,9 @@ def test_monthly_partitions_rewrite_one_month(spark, scratch):
         if month != "2025-01":
             assert partial[month] == n
     assert partial["2025-01"] == fewer.where(F.date_format("tpep_pickup_datetime", "yyyy-MM") == "2025-01").count()
+    none_left = trips.where(F.date_format("tpep_pickup_datetime", "yyyy-MM") != "2025-01")
+    emptied = {r[0]: r[1] for r in incremental.monthly_partitioned_trips(spark, none_left, root, ["2025-01"]).collect()}
+    assert emptied == {month: n for month, n in full.items() if month != "2025-01"}
 
 
 def test_zone_dimension_upsert(spark, scratch):
