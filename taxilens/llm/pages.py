@@ -221,15 +221,17 @@ def extract_pages(
     at least ``template_pages`` pages of its host, and ``template_share`` of
     them, hold it outside an article.  Returns ``page_id``, ``url``, ``text``
     (empty if there is none; null html counts as empty) and ``n_chars``, one
-    row per row of ``pages``.  Pages whose url names no host share one.
+    row per row of ``pages``.  Pages whose url names no host share one.  Equal
+    pages of a host count once: copies do not make a page's own text template.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^(?:[A-Za-z][\w+.-]*:)?//([^/?#]*)", 1), F.lit("")))
     ensure_checkpoint_dir(pages.sparkSession)
     page = pages.select("page_id", "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
+    page = page.withColumn("content", F.xxhash64("host", "html"))
     text, long = pa.string(), pa.int64()
 
     def candidates(row: dict) -> tuple:
-        return row["host"], sorted(template_candidates(parse(row["html"], with_articles=False)))
+        return row["content"], row["host"], sorted(template_candidates(parse(row["html"], with_articles=False)))
 
     def extracted(row: dict) -> tuple:
         root, template = parse(row["html"]), set(row["template"] or ())
@@ -237,11 +239,16 @@ def extract_pages(
         text = main_text(root, {start for digest in template.intersection(found) for start in found[digest]})
         return row["page_id"], row["url"], text, len(text)
 
-    subtrees = page.select("host", "html").mapInArrow(
-        _per_page(candidates, ["host", "subtrees"], [text, pa.list_(long)]), "host string, subtrees array<long>"
+    subtrees = (
+        page.select("content", "host", "html")
+        .mapInArrow(
+            _per_page(candidates, ["content", "host", "subtrees"], [long, text, pa.list_(long)]),
+            "content long, host string, subtrees array<long>",
+        )
+        .dropDuplicates(["content"])
     )
     counted = subtrees.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count()
-    hosts = page.groupBy("host").agg(F.count("*").alias("pages"))
+    hosts = page.groupBy("host").agg(F.count_distinct("content").alias("pages"))
     many = F.greatest(F.lit(float(template_pages)), F.col("pages") * template_share)
     # The share bounds a host's list: at most 1 / template_share times the mean number of subtrees of a page.
     templates = (

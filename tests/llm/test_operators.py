@@ -96,6 +96,13 @@ def test_page_text_without_template(spark):
     assert (found[7].text, found[7].n_chars, found[8].text) == ("", 0, "a < b\nc")
 
 
+def test_copies_of_a_page_are_not_its_template(spark):
+    page = "<html><body><div><p>Only here</p><p>and nowhere else</p></div></body></html>"
+    rows = [(i, f"http://host/{i}", page) for i in range(6)]
+    found = _rows(pages.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")))
+    assert {r.text for r in found.values()} == {"Only here\nand nowhere else"}
+
+
 def test_tokens_equal_tiktoken_and_decode(docs):
     import tiktoken
 
