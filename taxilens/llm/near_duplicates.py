@@ -100,7 +100,12 @@ def _minima(values: np.ndarray, salts: np.ndarray, factors: np.ndarray) -> np.nd
 
 
 def _packed(least: np.ndarray) -> np.ndarray:
-    """The low bits of all minima as whole numbers: one run per bit."""
+    """Low bits of all minima, mixed first, as whole numbers: one run per bit.
+
+    The low bits of a minimum itself depend on those of its shingle alone, so
+    two shingles would agree by chance under all hash functions or under none.
+    """
+    least = mix(least)
     planes = [np.packbits((least >> np.uint64(b) & np.uint64(1)).astype(bool)) for b in range(BITS)]
     return np.concatenate(planes).view(np.int64)
 

@@ -158,6 +158,26 @@ def test_near_duplicates_of_a_family_compared_in_tiles(spark, monkeypatch):
     assert [found[i].component_id for i in range(len(rows))] == group
 
 
+def test_near_duplicates_among_many_short_texts(spark):
+    # A text of 7 words and one of 8 share 3 of 4 shingles.  Each of their common
+    # buckets also holds texts of 10 words, with smaller ids, that link with neither.
+    texts = []
+    for phrase in range(12):
+        core = [f"w{phrase}x{k}" for k in range(8)]
+        texts += [(phrase, core + [f"t{phrase}x{i}x{k}" for k in range(2)]) for i in range(60)]
+    texts += [(phrase, [f"w{phrase}x{k}" for k in range(n)]) for phrase in range(12) for n in (7, 8)]
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for _, w in texts]
+    group = list(range(len(texts)))
+    for a, (phrase, _) in enumerate(texts):
+        for b in range(a):
+            if texts[b][0] == phrase and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                group[a] = min(group[a], group[b])
+    assert len(set(group)) == len(group) - 12
+    rows = [(i, " ".join(words)) for i, (_, words) in enumerate(texts)]
+    found = _rows(near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [found[i].component_id for i in range(len(rows))] == group
+
+
 def test_shards_are_gapless_and_growth_moves_rows_only_to_the_new_one(spark):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("é").alias("text"))
     rows = sharding.assign_shards(docs).collect()
