@@ -1,15 +1,16 @@
 """Language of a text: known words first, then ever shorter character n-grams.
 
-Training counts words per language on a bounded sample of labelled rows.  A
-known word adds its log frequency in each language.  An unseen word is scored
-by its character n-grams: by those of the longest length of which training saw
-any, down to single characters.
+Training counts words per language on a bounded sample of labelled texts.  A
+word seen repeatedly adds its log frequency in each language.  Any other word,
+such as a whole line of a script without spaces, is scored by its character
+n-grams: by those of the longest length of which training saw any, down to
+single characters.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -27,55 +28,73 @@ CACHED_WORDS = 300_000
 NOT_LETTERS = r"[^\p{L}\p{M}]+"
 
 
+class Frequencies(NamedTuple):
+    """The row of each entry in ``logs``: its log frequency in every language.  Row 0 is zero and has no entry."""
+
+    rows: dict[str, int]
+    logs: np.ndarray
+
+
 class LanguageModel(NamedTuple):
-    """Languages in order, and for words and n-grams a log frequency in each."""
+    """Languages in order, and the frequencies of words and n-grams in each."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    words: Frequencies
+    grams: Frequencies
 
 
 def train_language_model(
     labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", rows_per_language: int = ROWS_PER_LANGUAGE
 ) -> LanguageModel:
-    """Learn from about ``rows_per_language`` labelled rows of every language.
+    """Learn from about ``rows_per_language`` different texts of every language, or all if it has fewer.
 
-    The rows are chosen by a hash of their text, so reruns agree.  Rows without
-    a language or text teach nothing.  Words seen once are left to the n-grams.
+    The texts are chosen by their hash, so reruns agree.  Rows without a
+    language or text teach nothing.  Words seen once are left to the n-grams,
+    which are taken from all words.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
-        "text is not null and lang is not null"
+    rows = (
+        labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+        .where("text is not null and lang is not null")
+        .withColumn("key", F.xxhash64("text"))
     )
-    rate = rows.groupBy("lang").agg((F.lit(float(rows_per_language)) / F.count("*")).alias("rate"))
-    place = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(1 << 53))
-    sample = rows.join(rate, "lang").where(place < F.col("rate"))
+    rate = rows.groupBy("lang").agg((F.lit(float(rows_per_language)) / F.count_distinct("key")).alias("rate"))
+    place = F.shiftrightunsigned("key", 11) / F.lit(float(1 << 53))
+    sample = rows.join(F.broadcast(rate), "lang").where(place < F.col("rate")).dropDuplicates(["lang", "key"])
     plain = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{M}\s]+", "")
     counts = (
         sample.select("lang", F.explode(F.split(plain, r"\s+")).alias("word"))
         .where("word != ''")
         .groupBy("word", "lang")
         .agg(F.count("*").alias("n"))
-        .where("n > 1")
         .toPandas()
     )
     languages = sorted(counts["lang"].unique())
     column = {lang: i for i, lang in enumerate(languages)}
-    words: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
-    grams: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
-    for word, lang, n in counts[["word", "lang", "n"]].itertuples(index=False):
-        words[word][column[lang]] += n
-        marked = f" {word} "
-        for length in range(1, LONGEST_GRAM + 1):
-            for start in range(len(marked) - length + 1):
-                grams[marked[start : start + length]][column[lang]] += n
-    return LanguageModel(languages, _log_frequencies(words), _log_frequencies(grams))
+    found = list(zip(counts["word"], counts["lang"].map(column), counts["n"]))
+    words = _frequencies(((word, lang, n) for word, lang, n in found if n > 1), len(languages))
+    grams = _frequencies(((gram, lang, n) for word, lang, n in found for gram in _all_grams(f" {word} ")), len(languages))
+    return LanguageModel(languages, words, grams)
+
+
+def _all_grams(marked: str) -> Iterator[str]:
+    for length in range(1, LONGEST_GRAM + 1):
+        for start in range(len(marked) - length + 1):
+            yield marked[start : start + length]
 
 
-def _log_frequencies(counts: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    if not counts:
-        return {}
-    table = np.stack(list(counts.values())) + 0.5
-    return dict(zip(counts, np.log(table / table.sum(axis=0)).astype(np.float32)))
+def _frequencies(counts: Iterable[tuple[str, int, int]], languages: int) -> Frequencies:
+    """From ``(entry, language, n)``.  What a language lacks is equally rare in all, however little each has."""
+    rows: dict[str, int] = {}
+    cells, amounts = array("q"), array("d")
+    for entry, lang, n in counts:
+        cells.append(rows.setdefault(entry, len(rows) + 1) * languages + lang)
+        amounts.append(n)
+    logs = np.zeros((len(rows) + 1, languages), np.float32)
+    if rows:
+        table = np.bincount(np.array(cells), np.array(amounts), logs.size).reshape(logs.shape)[1:]
+        total = table.sum(axis=0) + 0.5 * len(rows)
+        logs[1:] = np.log(np.where(table > 0, (table + 0.5) / total, 0.5 / total.max()))
+    return Frequencies(rows, logs)
 
 
 class _Scorer(dict):
@@ -84,8 +103,6 @@ class _Scorer(dict):
     def __init__(self, model: LanguageModel):
         self.model = model
         self.letters = regex.compile(NOT_LETTERS)
-        self.gram_rows = {gram: row for row, gram in enumerate(model.grams, 1)}
-        self.gram_scores = np.array([np.zeros(len(model.languages)), *model.grams.values()], np.float32)
         self.scores = np.zeros((CACHED_WORDS + 1, len(model.languages)), np.float32)
 
     def __missing__(self, word: bytes) -> int:
@@ -94,17 +111,18 @@ class _Scorer(dict):
             plain = self.letters.sub("", plain)
         row = len(self) + 1 if plain else 0
         if plain:
-            known = self.model.words.get(plain)
-            self.scores[row] = self._by_grams(f" {plain} ") if known is None else known
+            known = self.model.words.rows.get(plain)
+            self.scores[row] = self._by_grams(f" {plain} ") if known is None else self.model.words.logs[known]
         self[word] = row
         return row
 
     def _by_grams(self, marked: str) -> np.ndarray:
         """Mean score of the word's n-grams, of the longest length of which any is known."""
+        rows, logs = self.model.grams
         for n in range(LONGEST_GRAM, 0, -1):
-            found = list(filter(None, map(self.gram_rows.get, [marked[i : i + n] for i in range(len(marked) - n + 1)])))
+            found = list(filter(None, map(rows.get, [marked[i : i + n] for i in range(len(marked) - n + 1)])))
             if found:
-                return np.add.reduce(self.gram_scores[found]) / len(found)
+                return np.add.reduce(logs[found]) / len(found)
         return self.scores[0]
 
     def predict(self, text: str) -> tuple[str, float]:

@@ -103,6 +103,7 @@ def test_copies_of_a_page_are_not_its_template(spark):
     assert {r.text for r in found.values()} == {"Only here\nand nowhere else"}
 
 
+@pytest.mark.parametrize("listed", [pages.BROADCAST_ITEMS, 0])
 def test_tokens_equal_tiktoken_and_decode(docs):
     import tiktoken
 
@@ -226,6 +227,21 @@ def test_language_of_held_out_texts(spark):
     assert found[200].lang_pred == found[201].lang_pred == "und"
 
 
+def test_languages_without_spaces_or_of_few_texts(spark):
+    pick = random.Random(5)
+    # Made-up lines: two languages without spaces that share a part of their signs, and one of copies of one text.
+    signs = {"xa": "です ます から した ので こと 日本 大学".split(), "xb": "我们 他们 这个 什么 日本 大学 没有 可以".split()}
+    rows = [("".join(pick.choices(s, k=12)), lang) for lang, s in signs.items() for _ in range(80)]
+    rows += [(t, "en") for t in _texts(80, 11)] + [("qua lumo veki dara", "xc")] * 500
+    df = spark.createDataFrame(rows, "text string, lang string").coalesce(1)
+    model = language.train_language_model(df, rows_per_language=50)
+    assert model.languages == ["en", "xa", "xb", "xc"]
+    new = [("".join(pick.choices(s, k=12)), lang) for lang, s in signs.items() for _ in range(20)]
+    new += [(t, "en") for t in _texts(20, 12, words=5)] + [("veki lumo", "xc")]
+    found = language.identify_languages(spark.createDataFrame(new, "text string, lang string").coalesce(1), model)
+    assert found.where("language.lang != lang or language.score < 0.5").isEmpty()
+
+
 def test_language_model_scores(docs, monkeypatch):
     monkeypatch.setattr(language_model, "COMMON_WORDS", 20)
     words = {r.doc_id: [*(r.text or "").encode().lower().split(), 0] for r in docs.collect()}
