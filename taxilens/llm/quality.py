@@ -65,9 +65,10 @@ def repeated_words(words: Column) -> Column:
 
 def text_measures(text: Column) -> Column:
     """What the rules look at, as a struct of whole numbers; null texts have no words."""
-    text = F.btrim(F.coalesce(text, F.lit("")), F.lit(SPACES))
+    whole = F.coalesce(text, F.lit(""))
+    text = F.btrim(whole, F.lit(SPACES))
     words = F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, GAPS))
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN))
+    lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(WORD_PATTERN))
 
     def measured(w: Column, line: Column) -> Column:
         def count(kind: str) -> Column:

@@ -218,6 +218,12 @@ def test_quality_measures_and_verdict(spark):
     assert quality.keep_good_documents(df).count() == 600 and quality.keep_good_documents(df.limit(0)).count() == 0
 
 
+def test_lines_are_compared_as_they_stand(spark):
+    texts = [("b\r\na\r\na\r\n", 1), (" a\na", 0), ("a\na \n\n", 0), ("a\na\n", 1), (None, 0)]
+    df = spark.createDataFrame(texts, "text string, expected long").coalesce(1)
+    assert df.where(quality.text_measures(F.col("text"))["n_dup_lines"] != F.col("expected")).isEmpty()
+
+
 def test_language_of_held_out_texts(spark):
     swapped = str.maketrans("aeiou", "öüäéè")
     rows = [(i, t.translate(swapped) if i % 2 else t, "xx" if i % 2 else "en") for i, t in enumerate(_texts(200, 7))]
