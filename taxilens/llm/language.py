@@ -179,7 +179,13 @@ def predict_languages(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """``docs`` without those whose text shows no language, or none more likely than not."""
+    """``docs`` without those whose text shows no language, or none more likely than not.
+
+    If no row has both a language and words, only texts without letters are left out.
+    """
+    model = train_language_model(docs, text_col, lang_col)
+    if not model.languages:
+        return docs.where(F.col(text_col).rlike(r"[\p{L}\p{M}]"))
     rows = docs.select(F.struct("*").alias("doc"), F.col(text_col).alias("text"))
-    found = identify_languages(rows, train_language_model(docs, text_col, lang_col))
+    found = identify_languages(rows, model)
     return found.where((F.col("language.lang") != UNDETERMINED) & (F.col("language.score") >= 0.5)).select("doc.*")

@@ -248,6 +248,13 @@ def test_languages_without_spaces_or_of_few_texts(spark):
     assert found.where("language.lang != lang or language.score < 0.5").isEmpty()
 
 
+def test_texts_without_labels_are_kept_if_they_have_letters(spark):
+    rows = [(1, "some words", None), (2, "日本", None), (3, "12 !", None), (4, None, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(1)
+    kept = language.keep_identified(df)
+    assert kept.columns == df.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
 def test_language_model_scores(docs, monkeypatch):
     monkeypatch.setattr(language_model, "COMMON_WORDS", 20)
     words = {r.doc_id: [*(r.text or "").encode().lower().split(), 0] for r in docs.collect()}
