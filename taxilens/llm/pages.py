@@ -23,7 +23,7 @@ from taxilens.llm.words import text_slices
 from taxilens.session import ensure_checkpoint_dir
 
 TEMPLATE_PAGES = 5
-TEMPLATE_SHARE = 0.01
+# Longer lists of template subtrees are joined to the pages instead of sent to every task.
 BROADCAST_ITEMS = 1_000_000
 
 _TOKEN = re.compile(
@@ -212,58 +212,52 @@ def _per_page(use: Callable, columns: list[str], kinds: list[pa.DataType]):
     return run
 
 
-def extract_pages(
-    pages: DataFrame, template_pages: int = TEMPLATE_PAGES, template_share: float = TEMPLATE_SHARE
-) -> DataFrame:
+def extract_pages(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
     """Main text of every page.
 
     ``pages`` has ``page_id``, ``url`` and ``html``.  A subtree is template if
-    at least ``template_pages`` pages of its host, and ``template_share`` of
-    them, hold it outside an article.  Returns ``page_id``, ``url``, ``text``
-    (empty if there is none; null html counts as empty) and ``n_chars``, one
-    row per row of ``pages``.  Pages whose url names no host share one.  Equal
-    pages of a host count once: copies do not make a page's own text template.
+    at least ``template_pages`` pages of its host hold it outside an article.
+    Returns ``page_id``, ``url``, ``text`` (empty if there is none; null html
+    counts as empty) and ``n_chars``, one row per row of ``pages``.  Pages
+    whose url names no host share one.  Equal pages of a host count once:
+    copies do not make a page's own text template.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^(?:[A-Za-z][\w+.-]*:)?//([^/?#]*)", 1), F.lit("")))
     ensure_checkpoint_dir(pages.sparkSession)
-    page = pages.select("page_id", "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
+    page = pages.select("page_id", "url", F.xxhash64(host).alias("host"), F.coalesce("html", F.lit("")).alias("html"))
     page = page.withColumn("content", F.xxhash64("host", "html"))
     text, long = pa.string(), pa.int64()
 
+    # A subtree's key is its digest combined with its host's.
     def candidates(row: dict) -> tuple:
-        return row["content"], row["host"], sorted(template_candidates(parse(row["html"], with_articles=False)))
-
-    def extracted(row: dict) -> tuple:
-        root, template = parse(row["html"]), set(row["template"] or ())
-        found = template_candidates(root) if template else {}
-        text = main_text(root, {start for digest in template.intersection(found) for start in found[digest]})
-        return row["page_id"], row["url"], text, len(text)
+        found = template_candidates(parse(row["html"], with_articles=False))
+        return row["content"], sorted(digest ^ row["host"] for digest in found)
 
     subtrees = (
         page.select("content", "host", "html")
         .mapInArrow(
-            _per_page(candidates, ["content", "host", "subtrees"], [long, text, pa.list_(long)]),
-            "content long, host string, subtrees array<long>",
+            _per_page(candidates, ["content", "subtrees"], [long, pa.list_(long)]), "content long, subtrees array<long>"
         )
         .dropDuplicates(["content"])
-    )
-    counted = subtrees.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count()
-    hosts = page.groupBy("host").agg(F.count_distinct("content").alias("pages"))
-    many = F.greatest(F.lit(float(template_pages)), F.col("pages") * template_share)
-    # The share bounds a host's list: at most 1 / template_share times the mean number of subtrees of a page.
-    templates = (
-        counted.join(hosts, "host")
-        .where(F.col("count") >= many)
-        .groupBy("host")
-        .agg(F.collect_list("subtree").alias("template"))
         .checkpoint()
+        .select("content", F.explode("subtrees").alias("subtree"))
     )
-    listed = templates.agg(F.sum(F.size("template") + F.char_length("host"))).first()[0] or 0
-    return (
-        page.join(F.broadcast(templates) if listed <= BROADCAST_ITEMS else templates, "host", "left")
-        .select("page_id", "url", "html", "template")
-        .mapInArrow(
-            _per_page(extracted, ["page_id", "url", "text", "n_chars"], [long, text, text, long]),
-            "page_id long, url string, text string, n_chars long",
-        )
+    repeated = subtrees.groupBy("subtree").count().where(F.col("count") >= template_pages).select("subtree").checkpoint()
+    if repeated.count() <= BROADCAST_ITEMS:
+        shared = pages.sparkSession.sparkContext.broadcast(frozenset(repeated.toPandas()["subtree"].tolist()))
+        page = page.withColumn("template", F.lit(None).cast("array<long>"))
+    else:
+        shared = None
+        of_page = subtrees.join(repeated, "subtree").groupBy("content").agg(F.collect_list("subtree").alias("template"))
+        page = page.join(of_page, "content", "left")
+
+    def extracted(row: dict) -> tuple:
+        root, template = parse(row["html"]), shared.value if shared else set(row["template"] or ())
+        found = template_candidates(root) if template else {}
+        text = main_text(root, {start for d, starts in found.items() if d ^ row["host"] in template for start in starts})
+        return row["page_id"], row["url"], text, len(text)
+
+    return page.select("page_id", "url", "host", "html", "template").mapInArrow(
+        _per_page(extracted, ["page_id", "url", "text", "n_chars"], [long, text, text, long]),
+        "page_id long, url string, text string, n_chars long",
     )

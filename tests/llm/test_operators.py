@@ -104,6 +104,15 @@ def test_copies_of_a_page_are_not_its_template(spark):
 
 
 @pytest.mark.parametrize("listed", [pages.BROADCAST_ITEMS, 0])
+def test_template_of_a_large_host(spark, monkeypatch, listed):
+    monkeypatch.setattr(pages, "BROADCAST_ITEMS", listed)
+    notices = ["<div>Closed on Monday</div>" if i < 6 else "" for i in range(900)]
+    rows = [(i, f"http://host/{i}", f"<body>{n}<div>Text {i}</div></body>") for i, n in enumerate(notices)]
+    rows += [(900, "http://other/", "<body><div>Closed on Monday</div></body>")]
+    found = _rows(pages.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")))
+    assert all(found[i].text == f"Text {i}" for i in range(900)) and found[900].text == "Closed on Monday"
+
+
 def test_tokens_equal_tiktoken_and_decode(docs):
     import tiktoken
 
