@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from taxilens.llm import embeddings, language, language_model, mixing, near_duplicates, pages, quality, sharding
 from taxilens.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, default_ranks_path, encode_documents, read_ranks
 from taxilens.llm.chat import conversation_digests, format_conversations, masked_texts, parse_turns
@@ -264,6 +265,20 @@ def test_texts_without_labels_are_kept_if_they_have_letters(spark):
     assert kept.columns == df.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
 
 
+def test_stages_read_what_the_one_before_wrote(spark, scratch, monkeypatch):
+    spark.range(3).write.parquet(f"{scratch}/corpus/documents.parquet")
+    read = []
+
+    def stage(spark, docs, data_dir):
+        read.append({path.split("/")[-2] for path in docs.inputFiles()})
+        return docs.where("id > 0")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    found = corpus_pipeline.run(spark, f"{scratch}/corpus")
+    assert read == [{"documents.parquet"}, {"first"}]
+    assert {path.split("/")[-2] for path in found.inputFiles()} == {"second"} and found.count() == 2
+
+
 def test_language_model_scores(docs, monkeypatch):
     monkeypatch.setattr(language_model, "COMMON_WORDS", 20)
     words = {r.doc_id: [*(r.text or "").encode().lower().split(), 0] for r in docs.collect()}
