@@ -1,7 +1,7 @@
 """One job per operator over the tables of a data folder.
 
-Each takes ``(spark, data_dir)`` and returns a DataFrame with one row per row
-of its table, computed from all of it.
+Each takes ``(spark, data_dir)`` and returns a DataFrame computed from all rows
+of its table.
 """
 
 from __future__ import annotations
@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilens.llm.byte_bpe import token_digests
+from taxilens.llm.divergence import rank_divergence
 from taxilens.llm.embeddings import embedding_groups
 from taxilens.llm.language import predict_languages
 from taxilens.llm.language_model import score_documents
 from taxilens.llm.mixing import draw_mix
 from taxilens.llm.near_duplicates import near_duplicate_groups
+from taxilens.llm.packing import cut_stream, token_stream
 from taxilens.llm.pages import extract_pages
 from taxilens.llm.quality import document_quality
+from taxilens.llm.search import rank_documents
 from taxilens.llm.sharding import assign_shards
 
 
@@ -78,3 +81,21 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document under a language model of the others."""
     return score_documents(_table(spark, data_dir, "documents"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that tell each from the rest."""
+    return rank_divergence(_table(spark, data_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the token ids of every document lie in sequences of 4,096."""
+    return cut_stream(token_stream(_table(spark, data_dir, "documents"))).select(
+        F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that resemble each benchmark item most."""
+    ranked = rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return ranked.withColumnRenamed("query_id", "item_id")
