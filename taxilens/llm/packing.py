@@ -13,6 +13,7 @@ import json
 import os
 import struct
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from uuid import uuid4
 
 import pyarrow as pa
@@ -29,8 +30,8 @@ from taxilens.session import shared_root
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_LENGTH = 4096
 END_ID = 2
-REMEMBERED_WORDS = 800_000
-WORDS_AT_ONCE = 1_000_000
+REMEMBERED_WORDS = 500_000
+WORDS_AT_ONCE = 500_000
 
 
 def default_tokenizer_path() -> str:
@@ -72,9 +73,9 @@ class WordEncoder:
         return [b"".join(ids) for ids in found]
 
     def _encode_words(self, lists: list[tuple[int, list[bytes]]], found: list[list[bytes]]) -> None:
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
-            self.parts.clear()
+        for remembered in (self.words, self.parts):
+            if len(remembered) > REMEMBERED_WORDS:
+                remembered.clear()
         new = [word.decode() for word in set().union(*(words for _, words in lists)).difference(self.words)]
         plain = {word: self.find_parts(word.lower()) for word in new if word.isascii() and word.isprintable()}
         _encode_new(self.plain, set().union(*plain.values()).difference(self.parts), self.parts)
@@ -87,6 +88,12 @@ class WordEncoder:
             found[row].append(b"".join(map(self.words.__getitem__, words)))
 
 
+@lru_cache(maxsize=1)
+def _worker_encoder(tokenizer: str) -> WordEncoder:
+    """The encoder of this Python worker, which remembers words from one task to the next."""
+    return WordEncoder(tokenizer)
+
+
 def _encode_new(tokenizer: Tokenizer, texts: Iterable[str], ids: dict[str, bytes]) -> None:
     texts = list(texts)
     found = tokenizer.encode_batch_fast(texts, add_special_tokens=False) if texts else []
@@ -112,7 +119,7 @@ def token_stream(
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Each worker fills one core already.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, part, before = WordEncoder(tokenizer.value), TaskContext.get().partitionId(), 0
+        encoder, part, before = _worker_encoder(tokenizer.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows in text_slices(batch, "text"):
                 tokens = [ids + end for ids in encoder.encode(rows.column("text").cast(pa.binary()).to_pylist())]
