@@ -9,17 +9,19 @@ single characters.
 
 from __future__ import annotations
 
-from array import array
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxilens.llm.words import text_slices
+from taxilens.session import ensure_checkpoint_dir
 
 UNDETERMINED = "und"
 ROWS_PER_LANGUAGE = 1000
@@ -52,6 +54,7 @@ def train_language_model(
     language or text teach nothing.  Words seen once are left to the n-grams,
     which are taken from all words.
     """
+    ensure_checkpoint_dir(labelled.sparkSession)
     rows = (
         labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
         .where("text is not null and lang is not null")
@@ -61,19 +64,16 @@ def train_language_model(
     place = F.shiftrightunsigned("key", 11) / F.lit(float(1 << 53))
     sample = rows.join(F.broadcast(rate), "lang").where(place < F.col("rate")).dropDuplicates(["lang", "key"])
     plain = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{M}\s]+", "")
-    counts = (
-        sample.select("lang", F.explode(F.split(plain, r"\s+")).alias("word"))
-        .where("word != ''")
-        .groupBy("word", "lang")
+    words = (
+        sample.select("lang", F.explode(F.split(plain, r"\s+")).alias("entry"))
+        .where("entry != ''")
+        .groupBy("entry", "lang")
         .agg(F.count("*").alias("n"))
-        .toPandas()
+        .checkpoint()
     )
-    languages = sorted(counts["lang"].unique())
-    column = {lang: i for i, lang in enumerate(languages)}
-    found = list(zip(counts["word"], counts["lang"].map(column), counts["n"]))
-    words = _frequencies(((word, lang, n) for word, lang, n in found if n > 1), len(languages))
-    grams = _frequencies(((gram, lang, n) for word, lang, n in found for gram in _all_grams(f" {word} ")), len(languages))
-    return LanguageModel(languages, words, grams)
+    grams = words.mapInArrow(_count_grams, words.schema).groupBy("entry", "lang").agg(F.sum("n").alias("n")).toPandas()
+    languages = sorted(grams["lang"].unique())
+    return LanguageModel(languages, _frequencies(words.where("n > 1").toPandas(), languages), _frequencies(grams, languages))
 
 
 def _all_grams(marked: str) -> Iterator[str]:
@@ -82,16 +82,26 @@ def _all_grams(marked: str) -> Iterator[str]:
             yield marked[start : start + length]
 
 
-def _frequencies(counts: Iterable[tuple[str, int, int]], languages: int) -> Frequencies:
-    """From ``(entry, language, n)``.  What a language lacks is equally rare in all, however little each has."""
-    rows: dict[str, int] = {}
-    cells, amounts = array("q"), array("d")
-    for entry, lang, n in counts:
-        cells.append(rows.setdefault(entry, len(rows) + 1) * languages + lang)
-        amounts.append(n)
-    logs = np.zeros((len(rows) + 1, languages), np.float32)
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """N-grams of counted words, with their count per language."""
+    for batch in batches:
+        found: defaultdict[tuple[str, str], int] = defaultdict(int)
+        for word, lang, n in zip(*(column.to_pylist() for column in batch.columns)):
+            for gram in _all_grams(f" {word} "):
+                found[gram, lang] += n
+        entries, languages = zip(*found) if found else ((), ())
+        columns = [pa.array(entries, pa.string()), pa.array(languages, pa.string()), pa.array(found.values(), pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["entry", "lang", "n"])
+
+
+def _frequencies(counts: pd.DataFrame, languages: list[str]) -> Frequencies:
+    """From rows ``(entry, lang, n)``.  What a language lacks is equally rare in all, however little each has."""
+    places, entries = pd.factorize(counts["entry"])
+    rows = {entry: row for row, entry in enumerate(entries, 1)}
+    table = np.zeros((len(rows), len(languages)))
+    table[places, np.searchsorted(languages, counts["lang"])] = counts["n"]
+    logs = np.zeros((len(rows) + 1, len(languages)), np.float32)
     if rows:
-        table = np.bincount(np.array(cells), np.array(amounts), logs.size).reshape(logs.shape)[1:]
         total = table.sum(axis=0) + 0.5 * len(rows)
         logs[1:] = np.log(np.where(table > 0, (table + 0.5) / total, 0.5 / total.max()))
     return Frequencies(rows, logs)
