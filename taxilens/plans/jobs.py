@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from taxilens.config import FILE_PROFILE, GREEN, TABLE_PROFILE, YELLOW
 from taxilens.operators import graph
 from taxilens.operators.prepare import union_feeds, valid_trips
-from taxilens.plans import analytics, checks, estimates, incremental, models, pipelines, reports
+from taxilens.plans import analytics, checks, estimates, incremental, models, pipelines, reports, timelines
 from taxilens.plans.datasets import enriched_trips
 from taxilens.session import job_dir
 from taxilens.streaming import pipelines as streaming
@@ -376,6 +376,24 @@ def restated_zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.restated_zone_summary(data.feeds(), data.zones, new_yellow)
 
 
+# What happens at the same time ----------------------------------------------
+
+
+def trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fleet and date, the most trips under way at one moment."""
+    return timelines.trips_in_progress(valid_trips(TripData(spark, data_dir).feeds()))
+
+
+def shared_ride_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every trip, how many others could have shared its vehicle."""
+    return timelines.shared_ride_candidates(valid_trips(TripData(spark, data_dir).feeds()))
+
+
+def zone_busy_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup zone, the periods without a long pause between pickups."""
+    return timelines.zone_busy_periods(valid_trips(TripData(spark, data_dir).feeds()))
+
+
 # Trip graph -----------------------------------------------------------------
 
 
