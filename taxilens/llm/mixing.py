@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taxilens.llm.ranks import shuffled_offsets
+from taxilens.llm.ranks import one_row_per_id, shuffled_offsets
 from taxilens.llm.words import WORD_PATTERN
 from taxilens.session import ensure_checkpoint_dir
 
@@ -189,13 +189,11 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """The mix itself: ``docs`` with each document as often as it is drawn.
 
     Rows come partitioned by shard and shuffled within it.  Rows without an id
-    are never drawn.
+    are never drawn.  Rows with equal ids count as copies: one of them stands
+    for all, as often as they are drawn together.
     """
-    draws = draw_mix(docs, id_col, text_col, source_col, **options)
-    taken = draws.select(F.col("id").alias("_id"), F.explode("draws").alias("_draw")).distinct()
+    draws = draw_mix(docs, id_col, text_col, source_col, **options).select("id", F.explode("draws").alias("draw"))
+    rows = one_row_per_id(docs, id_col).select(F.col(id_col).alias("id"), F.struct("*").alias("doc"))
     return (
-        docs.join(taken, F.col(id_col) == F.col("_id"))
-        .repartition(F.col("_draw.shard"))
-        .sortWithinPartitions("_draw.position")
-        .select([docs[c] for c in docs.columns])
+        rows.join(draws, "id").repartition(F.col("draw.shard")).sortWithinPartitions("draw.position").select("doc.*")
     )

@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taxilens.llm.ranks import one_row_per_id
 from taxilens.llm.words import Words, by_row, mix, odd_constants, split_words, text_slices
 from taxilens.operators.graph import component_ids
 from taxilens.session import ensure_checkpoint_dir
@@ -378,11 +379,11 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, rule: NearDuplicateRule) -> D
 def drop_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rule: NearDuplicateRule = NearDuplicateRule()
 ) -> DataFrame:
-    """``docs`` with one document of each group left: the one with the smallest id."""
+    """``docs`` with one row of each group left: one with the smallest id.  Rows without an id all stay."""
     removed = (
         near_duplicate_groups(docs, id_col, text_col, rule)
         .where("not kept")
         .select(F.col("id").alias(id_col))
         .distinct()
     )
-    return docs.join(removed, id_col, "left_anti").select(docs.columns)
+    return one_row_per_id(docs.join(removed, id_col, "left_anti").select(docs.columns), id_col)

@@ -1,4 +1,4 @@
-"""Running sums in a pseudo-random order, without gathering a group in one task."""
+"""Running sums in a pseudo-random order and single rows per id, without gathering a group in one task."""
 
 from __future__ import annotations
 
@@ -34,3 +34,10 @@ def shuffled_offsets(rows: DataFrame, group: str, order: str, amount: Column, na
         .withColumn(name, F.coalesce("_start", zero) + F.col("_inside"))
         .drop("_piece", "_amount", "_group", "_at", "_start", "_inside")
     )
+
+
+def one_row_per_id(rows: DataFrame, id_col: str) -> DataFrame:
+    """``rows`` with one row of each id left, and all rows without an id.  Only repeated ids are shuffled whole."""
+    repeated = rows.groupBy(id_col).count().where("count > 1").select(id_col)
+    single = rows.join(repeated, id_col, "left_anti")
+    return single.unionByName(rows.join(repeated, id_col, "left_semi").dropDuplicates([id_col])).select(rows.columns)
