@@ -14,7 +14,7 @@ import base64
 import hashlib
 import os
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import regex
@@ -27,7 +27,7 @@ from taxilens.llm.words import text_slices
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-CACHED_MATCHES = 500_000
+CACHED_MATCHES = 150_000
 CACHED_LENGTH = 64
 # One printable character for each byte value, clear of white space and controls.
 BYTE_CHARACTERS = "".join(chr(0x4E00 + b) for b in range(256))
@@ -123,23 +123,36 @@ class ByteBpe(dict):
         return b"".join(map(self.tokens.__getitem__, memoryview(ids).cast("I")))
 
 
-def encode_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ranks_path: str | None = None) -> DataFrame:
-    """Token ids of every whole text, and the bytes they decode to.
+def encode_documents(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ranks_path: str | None = None, decode: bool = True
+) -> DataFrame:
+    """Token ids of every whole text, and the bytes they decode to unless ``decode`` is false.
 
     Returns one row per row of ``docs``: ``id``, ``n_tokens``, ``tokens`` (ids
     as little-endian unsigned 32-bit integers) and ``decoded`` (UTF-8 bytes).
     Null texts count as empty and have no tokens.  Strings that look like
     special tokens are ordinary text.
     """
-    return _encoded(docs, id_col, text_col, ranks_path, digests=False)
+    return _encoded(docs, id_col, text_col, ranks_path, {"tokens": _unchanged} | ({"decoded": _unchanged} if decode else {}), "binary")
 
 
 def token_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ranks_path: str | None = None) -> DataFrame:
     """As :func:`encode_documents`, with SHA-256 digests in place of ids and bytes."""
-    return _encoded(docs, id_col, text_col, ranks_path, digests=True)
+    return _encoded(docs, id_col, text_col, ranks_path, {"ids_sha256": _digest, "decoded_sha256": _digest}, "string")
 
 
-def _encoded(docs: DataFrame, id_col: str, text_col: str, ranks_path: str | None, digests: bool) -> DataFrame:
+def _unchanged(data: bytes) -> bytes:
+    return data
+
+
+def _digest(data: bytes) -> str:
+    return hashlib.sha256(data).hexdigest()
+
+
+def _encoded(
+    docs: DataFrame, id_col: str, text_col: str, ranks_path: str | None, results: dict[str, Callable], kind: str
+) -> DataFrame:
+    """``results`` names the columns made from the ids and, if there is a second one, from what they decode to."""
     # Executors need no file: the vocabulary, of fixed size, goes with the broadcast.
     tokens = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path or default_ranks_path()))
 
@@ -147,19 +160,15 @@ def _encoded(docs: DataFrame, id_col: str, text_col: str, ranks_path: str | None
         bpe = ByteBpe(tokens.value)
         for batch in batches:
             for part in text_slices(batch, "text"):
-                packed = [bpe.encode(text or "") for text in part.column("text").to_pylist()]
-                counts = [len(ids) // 4 for ids in packed]
-                decoded = [bpe.decode(ids) for ids in packed]
-                if digests:
-                    packed, decoded = ([hashlib.sha256(x).hexdigest() for x in column] for column in (packed, decoded))
-                kind = pa.string() if digests else pa.binary()
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(counts, pa.int64()), pa.array(packed, kind), pa.array(decoded, kind)],
-                    names,
-                )
-
-    names = ["id", "n_tokens", *(("ids_sha256", "decoded_sha256") if digests else ("tokens", "decoded"))]
+                counts, columns = [], [[] for _ in results]
+                for text in part.column("text").to_pylist():
+                    ids = bpe.encode(text or "")
+                    counts.append(len(ids) // 4)
+                    for column, made_by, value in zip(columns, results.values(), (lambda: ids, lambda: bpe.decode(ids))):
+                        column.append(made_by(value()))
+                arrays = [pa.array(column, pa.binary() if kind == "binary" else pa.string()) for column in columns]
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(counts, pa.int64()), *arrays], ["id", "n_tokens", *results])
+
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = "string" if digests else "binary"
     id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(encode, f"id {id_type}, n_tokens long, {names[2]} {kind}, {names[3]} {kind}")
+    return rows.mapInArrow(encode, f"id {id_type}, n_tokens long, " + ", ".join(f"{name} {kind}" for name in results))
