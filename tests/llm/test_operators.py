@@ -104,6 +104,39 @@ def test_copies_of_a_page_are_not_its_template(spark):
     assert {r.text for r in found.values()} == {"Only here\nand nowhere else"}
 
 
+def _texts_of(spark, bodies: list[str]) -> list[str]:
+    rows = [(i, f"http://host/{i}", f"<html><body>{body}</body></html>") for i, body in enumerate(bodies)]
+    found = _rows(pages.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")))
+    return [found[i].text for i in range(len(bodies))]
+
+
+def test_inline_elements_cells_and_near_copies_are_not_template(spark):
+    inline = [f"<div>See <b>Figure</b> 2 for the sales of {i}</div><table><tr><td>12<td>{i}</table>" for i in range(6)]
+    assert _texts_of(spark, inline) == [f"See Figure 2 for the sales of {i}\n12\n{i}" for i in range(6)]
+    near = [f"<div><p>The only paragraph of the page</p><p>Copy {i}</p></div>" for i in range(6)]
+    assert _texts_of(spark, near) == [f"The only paragraph of the page\nCopy {i}" for i in range(6)]
+
+
+def test_names_within_an_article(spark):
+    article = (
+        "<article><header><h1>Title</h1></header><p class='share-price'>Up</p><section id='menu-history'>Soup</section>"
+        "<div class='share-buttons'>x</div><ul class='comment-list'><li>y</ul><div id='cookie-text'>z</div></article>"
+    )
+    assert _texts_of(spark, [article]) == ["Title\nUp\nSoup"]
+
+
+def test_template_shows_without_names(spark, monkeypatch):
+    for names in ("DROPPED_TAGS", "DROPPED_ROLES", "DROPPED_NAMES", "DROPPED_KINDS"):
+        monkeypatch.setattr(pages, names, set())
+    menus = ["".join(f"<li><a href=/{k}>{k}</a>" for k in range(i, 2 * i + 2)) for i in range(6)]
+    bodies = [
+        f"<nav><ul>{menu}</ul></nav><div class='ad-{i}'>Buy {i}</div><article><p>The long text of article {i}</article>"
+        f"<footer>Page {i}</footer>"
+        for i, menu in enumerate(menus)
+    ]
+    assert _texts_of(spark, bodies) == [f"The long text of article {i}" for i in range(6)]
+
+
 @pytest.mark.parametrize("listed", [pages.BROADCAST_ITEMS, 0])
 def test_template_of_a_large_host(spark, monkeypatch, listed):
     monkeypatch.setattr(pages, "BROADCAST_ITEMS", listed)
