@@ -9,15 +9,18 @@ shared folder (see :mod:`taxilens.session`) and return what they read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilens.config import FILE_PROFILE, GREEN, TABLE_PROFILE, YELLOW
 from taxilens.operators import graph
 from taxilens.operators.prepare import union_feeds, valid_trips
-from taxilens.plans import analytics, checks, estimates, incremental, models, pipelines, reports, timelines
+from taxilens.plans import analytics, checks, clustered, estimates, incremental, models, pipelines, range_statistics, reports, timelines
 from taxilens.plans.datasets import enriched_trips
-from taxilens.session import job_dir
+from taxilens.session import ensure_checkpoint_dir, job_dir
+from taxilens.sinks.releases import ReleaseStore
 from taxilens.streaming import pipelines as streaming
 from taxilens.sources import tables as sources_tables
 from taxilens.sinks.files import path_exists
@@ -565,3 +568,36 @@ def late_delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resent, new and repeated rows of the late yellow delivery, and its pickup range."""
     data = TripData(spark, data_dir)
     return incremental.late_delivery_summary(data.yellow, data.yellow_late, "yellow_late")
+
+
+REPORTED_RANGES = [
+    (dt.date(2024, 12, 22), dt.date(2025, 1, 5)),
+    (dt.date(2025, 2, 10), dt.date(2025, 2, 16)),
+    (dt.date(2025, 1, 1), dt.date(2025, 3, 31)),
+]
+
+
+def date_range_zone_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone statistics of three ranges of dates, before and after the late delivery."""
+    data = TripData(spark, data_dir)
+    inputs = data.identity("yellow_trips", "green_trips", "yellow_late", "taxi_zones")
+    store = ReleaseStore(spark, job_dir(spark, "date_range_zone_stats", inputs))
+    late = {YELLOW: incremental.new_delivery_rows(data.yellow_late, data.yellow)}
+    before = range_statistics.add_trips(store, _table(spark, data_dir), "feeds")
+    after = range_statistics.add_trips(store, enriched_trips(late, data.zones, TABLE_PROFILE), "late")
+    ranges = spark.createDataFrame(REPORTED_RANGES, "range_start date, range_end date")
+
+    def answered(release, after_delivery: bool) -> DataFrame:
+        found = range_statistics.range_statistics(range_statistics.read_statistics(store, release), ranges)
+        return found.select("range_start", "range_end", F.lit(after_delivery).alias("after_delivery"), *found.columns[2:])
+
+    return answered(before, False).unionByName(answered(after, True))
+
+
+def clustered_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the trips clustered by time and zone, and report how many files readers need."""
+    ensure_checkpoint_dir(spark)
+    inputs = TripData(spark, data_dir).identity("yellow_trips", "green_trips", "taxi_zones")
+    store = ReleaseStore(spark, job_dir(spark, "clustered_trip_table", inputs))
+    release = clustered.write_clustered(store, _table(spark, data_dir))
+    return clustered.files_read(store.read(release, clustered.TABLE))
