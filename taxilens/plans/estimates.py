@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taxilens.config import TABLE_PROFILE, Profile
+from taxilens.plans.datasets import enriched_trips
+
 
 def approx_distinct_dropoffs(enriched: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per pickup zone: estimated distinct dropoff ids (HyperLogLog++)."""
@@ -58,22 +61,28 @@ def top_pickup_ids(unified: DataFrame, n: int = 10) -> DataFrame:
     return counts.orderBy(F.desc("approx_trips"), F.asc("location_id")).limit(n)
 
 
-def sample_trips(enriched: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Keep each row independently with probability ``fraction``.
+def sample_trips(
+    feeds: dict[str, DataFrame], zones: DataFrame, fraction: float = 0.01, seed: int = 42, profile: Profile = TABLE_PROFILE
+) -> DataFrame:
+    """Enriched trips, each kept independently with probability ``fraction``.
 
-    Bernoulli sampling per partition, seeded per partition; the same seed
-    over the same input files gives the same sample.
+    ``feeds`` and ``zones`` must come straight from files.  Whether a row is
+    kept follows from the seed, the place of its trip in the files and the
+    lookup rows that it matched, so the sample is the same on every cluster,
+    however Spark divides the files.
     """
-    return enriched.sample(withReplacement=False, fraction=fraction, seed=seed)
-
-
-def zone_counts_from_sample(enriched: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Per pickup zone: trips estimated from a Bernoulli sample, scaled by 1/fraction."""
-    return (
-        sample_trips(enriched, fraction, seed)
-        .groupBy("tpep_pickup_zone")
-        .agg((F.count(F.lit(1)) / F.lit(fraction)).alias("estimated_trips"))
-    )
+    place = F.xxhash64("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
+    placed = {label: feed.withColumn("_place", place) for label, feed in feeds.items()}
+    trips = enriched_trips(placed, zones.withColumn("Zone", F.struct("Zone", place.alias("place"))), profile)
+    names = (profile.pickup_zone, profile.dropoff_zone)
+    draw = F.xxhash64(F.lit(seed), "taxi_type", "_place", *(F.col(name)["place"] for name in names))
+    kept = F.shiftrightunsigned(draw, 11) < F.lit(int(fraction * (1 << 53)))
+    return trips.where(kept).withColumns({name: F.col(name)["Zone"] for name in names}).drop("_place")
+
+
+def zone_counts_from_sample(sample: DataFrame, fraction: float = 0.01) -> DataFrame:
+    """Per pickup zone: trips estimated from a sample of :func:`sample_trips`, scaled by 1/fraction."""
+    return sample.groupBy("tpep_pickup_zone").agg((F.count(F.lit(1)) / F.lit(fraction)).alias("estimated_trips"))
 
 
 __all__ = [

@@ -258,7 +258,8 @@ def zone_dimension_upsert(spark: SparkSession, root: str, delivery: DataFrame) -
     if current is None:
         merged = incoming
     else:
-        kept = current.join(incoming.select("LocationID"), "LocationID", "left_anti")
+        ids = incoming.select(F.col("LocationID").alias("id"))
+        kept = current.join(ids, F.col("LocationID").eqNullSafe(F.col("id")), "left_anti")
         merged = kept.unionByName(incoming)
         unchanged = merged.exceptAll(current).limit(1).count() == 0 and current.exceptAll(merged).limit(1).count() == 0
         if unchanged:

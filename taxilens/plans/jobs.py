@@ -451,12 +451,13 @@ def approx_top_pickup_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_trips_by_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible one percent Bernoulli sample of the enriched trips."""
-    return estimates.sample_trips(_table(spark, data_dir))
+    data = TripData(spark, data_dir)
+    return estimates.sample_trips(data.feeds(), data.zones)
 
 
 def approx_zone_counts_from_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pickup zone: trips estimated from a one percent sample."""
-    return estimates.zone_counts_from_sample(_table(spark, data_dir))
+    return estimates.zone_counts_from_sample(sample_trips_by_fleet(spark, data_dir))
 
 
 # Learned estimates ----------------------------------------------------------

@@ -111,6 +111,13 @@ def test_sample_size_and_reproducible(spark, scale):
     again = jobs.sample_trips_by_fleet(spark, folder)
     assert sorted(map(tuple, sample.collect()), key=str) == sorted(map(tuple, again.collect()), key=str)
     assert sample.columns == jobs.enriched_trips_table(spark, folder).columns
+    # Small splits stand for a cluster with more cores.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        split = jobs.sample_trips_by_fleet(spark, folder).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(map(tuple, split), key=str) == sorted(map(tuple, again.collect()), key=str)
 
 
 def _sample_misses(spark, folder):

@@ -112,6 +112,15 @@ def test_monthly_partitions_rewrite_one_month(spark, scratch):
     assert emptied == {month: n for month, n in full.items() if month != "2025-01"}
 
 
+def test_upsert_of_ids_that_are_no_numbers(spark, scratch):
+    root = os.path.join(scratch, "dim-malformed")
+    rows = [("1", "b", "z", "s"), ("x", "b", "y", "s"), (None, "b", "y", "s")]
+    delivery = spark.createDataFrame(rows, "LocationID string, Borough string, Zone string, service_zone string")
+    for _ in range(3):
+        found = incremental.zone_dimension_upsert(spark, root, delivery)
+    assert sorted(row["LocationID"] or 0 for row in found.collect()) == [0, 1]
+
+
 def test_zone_dimension_upsert(spark, scratch):
     zones = TripData(spark, data_dir("odd")).zones
     root = os.path.join(scratch, "dimension")
