@@ -8,9 +8,9 @@ Scale notes
   same code-generated stage.
 * The zone lookup is a dimension of a few hundred rows.  It is projected to
   key and name and broadcast, so trip rows are never shuffled for the lookup
-  and a zone holding a third of all trips costs nothing extra.  The broadcast
-  is guarded by a row-count check; a lookup above the bound is joined with a
-  shuffle instead, where adaptive execution splits skewed keys.
+  and a zone holding a third of all trips costs nothing extra.  Spark
+  broadcasts it by its size; a lookup above the bound is joined with a shuffle
+  instead, where adaptive execution splits skewed keys.
 """
 
 from __future__ import annotations

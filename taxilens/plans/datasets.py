@@ -1,8 +1,8 @@
 """The enriched trip dataset, in the table and the file profile.
 
 One plan: tag and merge the feeds, compute the duration, filter, add time
-features, then look up pickup and dropoff zone names through two broadcast
-joins.  The lookup check runs once per call, on the lookup only.
+features, then look up pickup and dropoff zone names through two joins, for
+which Spark broadcasts a lookup of ordinary size.
 """
 
 from __future__ import annotations

@@ -17,7 +17,19 @@ from pyspark.sql import functions as F
 from taxilens.config import FILE_PROFILE, GREEN, TABLE_PROFILE, YELLOW
 from taxilens.operators import graph
 from taxilens.operators.prepare import union_feeds, valid_trips
-from taxilens.plans import analytics, checks, clustered, estimates, incremental, models, pipelines, range_statistics, reports, timelines
+from taxilens.plans import (
+    analytics,
+    checks,
+    clustered,
+    estimates,
+    incremental,
+    models,
+    open_trips,
+    pipelines,
+    range_statistics,
+    reports,
+    timelines,
+)
 from taxilens.plans.datasets import enriched_trips
 from taxilens.session import ensure_checkpoint_dir, job_dir
 from taxilens.sinks.releases import ReleaseStore
@@ -571,6 +583,12 @@ def late_delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.late_delivery_summary(data.yellow, data.yellow_late, "yellow_late")
 
 
+def publish_open_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips for public release, in groups of ten or more that are alike."""
+    data = TripData(spark, data_dir)
+    return open_trips.publish_open_trips(valid_trips(data.feeds()), data.zones)
+
+
 REPORTED_RANGES = [
     (dt.date(2024, 12, 22), dt.date(2025, 1, 5)),
     (dt.date(2025, 2, 10), dt.date(2025, 2, 16)),
