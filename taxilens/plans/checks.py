@@ -1,15 +1,14 @@
 """Data-quality checks on the raw feeds and the zone lookup.
 
-These run before cleaning, on every raw row.  Checks that compare whole rows
-(repeats, already-stored records) group by all feed columns: an exact answer
-needs one shuffle keyed by the row itself, and partial aggregation collapses
-repeats on each partition first, so even a row repeated millions of times
-moves as one partial count per partition.
+These run before cleaning, on every raw row.  To find repeats, row hashes are
+counted first, and whole rows are shuffled and compared only where a hash
+occurs more than once.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from uuid import uuid4
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +18,7 @@ from pyspark.sql import types as T
 from taxilens import config
 from taxilens.functions import duration_minutes, pickup_date
 from taxilens.operators.prepare import validity_checks
+from taxilens.sinks.releases import ReleaseStore
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -36,12 +36,14 @@ def write_quarantine(spark: SparkSession, unified: DataFrame, root: str) -> tupl
     Every raw row is tagged with its broken rules and written once, partitioned
     by ``status`` (``valid`` or ``rejected``), so the feeds are scanned a single
     time for both tables and kept plus rejected always equals the input.
-    Rewriting replaces both tables.
+    Rewriting replaces both tables at once, when the new ones are complete.
     """
     tagged = with_reject_reasons(unified)
     status = F.when(F.size("reject_reasons") == 0, F.lit("valid")).otherwise(F.lit("rejected"))
-    tagged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(root)
-    stored = spark.read.parquet(root)
+    store = ReleaseStore(spark, root)
+    release = store.current()
+    folder = store.write(tagged.withColumn("status", status), release, uuid4().hex, "trips", "status")
+    stored = store.read(store.commit(release, {"trips": {"all": [folder]}}), "trips")
     valid = stored.where(F.col("status") == "valid").drop("status", "reject_reasons")
     rejected = stored.where(F.col("status") == "rejected").drop("status")
     return valid, rejected
@@ -61,33 +63,28 @@ def outside_period(ts: str = "tpep_pickup_datetime"):
 def trip_quality_report(unified: DataFrame, zones: DataFrame) -> DataFrame:
     """Per fleet: raw rows, failures per rule, kept rows, repeats and other problems.
 
-    Every check is a function of the row's own values, so one aggregation
-    keyed by the whole row (copies collapse before the shuffle) yields both the
-    distinct-row count and, weighted by copies, every other count; a second,
-    tiny aggregation totals them per fleet.  The feeds are scanned once.
+    Checks of single rows are counted where the rows are read, so only a few
+    numbers per task are shuffled; repeats are found by :func:`repeated_rows`.
     """
     broken = validity_checks("duration_min")
     ids = (
         zones.select(F.col("LocationID").try_cast("bigint").alias("_known")).where(F.col("_known").isNotNull()).distinct()
     )
-    rows = unified.groupBy("taxi_type", *config.FEED_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    rows = rows.join(ids, rows["PULocationID"] == ids["_known"], "left").withColumn("duration_min", duration_minutes())
-    copies = F.col("_copies")
-
-    def weighted(predicate):
-        return F.sum(F.when(F.coalesce(predicate, F.lit(False)), copies).otherwise(0))
-
-    return rows.groupBy("taxi_type").agg(
-        F.sum(copies).alias("rows"),
-        weighted(broken["distance"]).alias("failed_distance"),
-        weighted(broken["fare"]).alias("failed_fare"),
-        weighted(broken["duration"]).alias("failed_duration"),
-        weighted(~(broken["distance"] | broken["fare"] | broken["duration"])).alias("kept"),
-        (F.sum(copies) - F.count(F.lit(1))).alias("extra_copies"),
-        weighted(F.col("_known").isNull()).alias("unknown_pickup_zone"),
-        weighted(F.col("total_amount") < 0).alias("negative_total"),
-        weighted(outside_period()).alias("outside_period"),
+    rows = unified.join(ids, F.col("PULocationID") == F.col("_known"), "left").withColumn("duration_min", duration_minutes())
+    counts = rows.groupBy("taxi_type").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(broken["distance"]).alias("failed_distance"),
+        F.count_if(broken["fare"]).alias("failed_fare"),
+        F.count_if(broken["duration"]).alias("failed_duration"),
+        F.count_if(~(broken["distance"] | broken["fare"] | broken["duration"])).alias("kept"),
+        F.count_if(F.col("_known").isNull()).alias("unknown_pickup_zone"),
+        F.count_if(F.col("total_amount") < 0).alias("negative_total"),
+        F.count_if(outside_period()).alias("outside_period"),
     )
+    extra = repeated_rows(unified, "taxi_type").groupBy("taxi_type").agg(F.sum(F.col("copies") - 1).alias("extra_copies"))
+    found = counts.join(extra, "taxi_type", "left").fillna(0, ["extra_copies"])
+    before = found.columns.index("unknown_pickup_zone")
+    return found.select(*found.columns[:before], "extra_copies", *found.columns[before:-1])
 
 
 def feed_schema_check(spark: SparkSession, yellow: DataFrame, green: DataFrame) -> DataFrame:
@@ -123,16 +120,21 @@ def feed_schema_check(spark: SparkSession, yellow: DataFrame, green: DataFrame)
 
 
 def duplicate_trip_report(feeds: dict[str, DataFrame]) -> DataFrame:
-    """Per source table: each row that occurs more than once, with its copy count.
+    """Per source table: each row that occurs more than once, with its copy count."""
+    labelled = [df.select(F.lit(name).alias("source"), *config.FEED_COLUMNS) for name, df in feeds.items()]
+    return repeated_rows(reduce(DataFrame.unionByName, labelled), "source")
+
+
+def repeated_rows(feeds: DataFrame, label: str) -> DataFrame:
+    """Rows that occur more than once under one ``label``, with their number of ``copies``.
 
     Row hashes are counted first; whole rows are compared only where a hash repeats.
     """
-    labelled = [df.select(F.lit(name).alias("source"), *config.FEED_COLUMNS) for name, df in feeds.items()]
-    rows = reduce(DataFrame.unionByName, labelled).withColumn("_hash", F.xxhash64("source", *config.FEED_COLUMNS))
+    rows = feeds.withColumn("_hash", F.xxhash64(label, *config.FEED_COLUMNS))
     repeated = rows.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash")
     return (
         rows.join(repeated, "_hash", "left_semi")
-        .groupBy("source", *config.FEED_COLUMNS)
+        .groupBy(label, *config.FEED_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )

@@ -10,8 +10,8 @@ its own folder, written with ``overwrite``:
   twice;
 * a ledger beside the data (``_ledger``, ignored by Spark's file listing)
   records which deliveries were loaded, written after the data;
-* monthly trip partitions use dynamic partition overwrite, so rewriting one
-  month leaves the others untouched;
+* monthly trip partitions are published as releases, so a rewritten month
+  replaces the old one when it is complete and leaves the others untouched;
 * the zone dimension is kept as numbered snapshots; an upsert writes the next
   snapshot and readers take the newest complete one.
 
@@ -25,6 +25,7 @@ delivery's span, not the length of the stored history.
 from __future__ import annotations
 
 import datetime as dt
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ from taxilens.config import TABLE_PROFILE
 from taxilens.functions import pickup_month
 from taxilens.plans.datasets import enriched_trips
 from taxilens.sinks.files import list_subfolders, path_exists
+from taxilens.sinks.releases import ReleaseStore
 
 LOAD = "load"
 MONTH = "pickup_month"
@@ -207,21 +209,24 @@ def monthly_partitioned_trips(
 
     Each task writes the months it holds (no shuffle: a month can be a third
     of the data, so it is never gathered into one task).  With ``months``
-    given, only those months are replaced, each in its own folder; otherwise
-    the whole dataset is.  A replaced month without trips is left empty.
-    Returns trips per month, read back from the dataset.
+    given, only those months are replaced; otherwise the whole dataset is.
+    Readers see the months before until the new ones are complete.  A replaced
+    month without trips is left empty.  Returns trips per month, read back
+    from the dataset.
     """
-    df = enriched.withColumn("pickup_month", pickup_month())
-    if months is None:
-        df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("pickup_month").parquet(root)
-    for month in months or []:
-        one = df.where(F.col("pickup_month") == month).drop("pickup_month")
-        one.write.mode("overwrite").parquet(f"{root.rstrip('/')}/pickup_month={month}")
-    return (
-        spark.read.parquet(root)
-        .groupBy(F.col("pickup_month").cast("string").alias("pickup_month"))
-        .agg(F.count(F.lit(1)).alias("trips"))
-    )
+    store = ReleaseStore(spark, root)
+    release = store.current()
+    df = enriched.withColumn(MONTH, pickup_month())
+    kept: dict[str, list[str]] = {}
+    if months is not None:
+        df = df.where(F.col(MONTH).isin(months))
+        kept = {month: folders for month, folders in release.folders.get("trips", {}).items() if month not in months}
+    folder = store.write(df, release, uuid4().hex, "trips", MONTH)
+    names = [name for name in list_subfolders(spark, f"{store.root}/{folder}") if name.startswith(f"{MONTH}=")]
+    written = {name.split("=", 1)[1]: [f"{folder}/{name}"] for name in names}
+    release = store.commit(release, {"trips": kept | written})
+    stored = store.read(release, "trips") if release.paths("trips") else enriched.limit(0)
+    return stored.groupBy(pickup_month().alias(MONTH)).agg(F.count(F.lit(1)).alias("trips"))
 
 
 SNAPSHOT = "snapshot"

@@ -39,7 +39,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 # Part of every job folder's key.  Bump it whenever a job's output layout or
 # streaming state schema changes, so folders written by an older layout are
 # never resumed by code that cannot read them.
-LAYOUT_VERSION = "4"
+LAYOUT_VERSION = "5"
 
 
 def job_dir(spark: SparkSession, job: str, *keys: str) -> str:

@@ -52,10 +52,11 @@ class ReleaseStore:
     def _record(self, number: int) -> str:
         return f"{self.root}/releases/{number:08d}.json"
 
-    def write(self, df: DataFrame, after: Release, run: str, step: str) -> str:
+    def write(self, df: DataFrame, after: Release, run: str, step: str, *partition_by: str) -> str:
         """Write one result of a run that builds on release ``after``, unless the run has finished it before.
 
-        Returns its folder below the root.  ``run`` names the run and its inputs.
+        Returns its folder below the root.  ``run`` names the run and its
+        inputs.  Folders of earlier releases stay, so their readers can finish.
         """
         steps = f"runs/{after.number + 1:08d}-{run}/{step}"
         tries = list_subfolders(self.spark, f"{self.root}/{steps}")
@@ -63,7 +64,7 @@ class ReleaseStore:
             if path_exists(self.spark, f"{self.root}/{steps}/{name}/_SUCCESS"):
                 return f"{steps}/{name}"
         folder = f"{steps}/{len(tries)}"
-        df.write.parquet(f"{self.root}/{folder}")
+        df.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
         return folder
 
     def commit(self, after: Release, folders: Folders) -> Release:
