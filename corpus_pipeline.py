@@ -39,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, one row per row of the mix."""
-    return encode_documents(docs, decode=False).withColumnRenamed("id", "doc_id")
+    """Token ids of every document and the text they decode to, one row per row of the mix."""
+    return encode_documents(docs).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [

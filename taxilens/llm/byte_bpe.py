@@ -124,16 +124,16 @@ class ByteBpe(dict):
 
 
 def encode_documents(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ranks_path: str | None = None, decode: bool = True
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ranks_path: str | None = None
 ) -> DataFrame:
-    """Token ids of every whole text, and the bytes they decode to unless ``decode`` is false.
+    """Token ids of every whole text, and the bytes they decode to.
 
     Returns one row per row of ``docs``: ``id``, ``n_tokens``, ``tokens`` (ids
     as little-endian unsigned 32-bit integers) and ``decoded`` (UTF-8 bytes).
     Null texts count as empty and have no tokens.  Strings that look like
     special tokens are ordinary text.
     """
-    return _encoded(docs, id_col, text_col, ranks_path, {"tokens": _unchanged} | ({"decoded": _unchanged} if decode else {}), "binary")
+    return _encoded(docs, id_col, text_col, ranks_path, {"tokens": _unchanged, "decoded": _unchanged}, "binary")
 
 
 def token_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ranks_path: str | None = None) -> DataFrame:
@@ -152,7 +152,7 @@ def _digest(data: bytes) -> str:
 def _encoded(
     docs: DataFrame, id_col: str, text_col: str, ranks_path: str | None, results: dict[str, Callable], kind: str
 ) -> DataFrame:
-    """``results`` names the columns made from the ids and, if there is a second one, from what they decode to."""
+    """``results`` names the column made from the ids and the one made from what they decode to."""
     # Executors need no file: the vocabulary, of fixed size, goes with the broadcast.
     tokens = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path or default_ranks_path()))
 
