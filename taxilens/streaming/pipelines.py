@@ -239,16 +239,14 @@ def _side_output_batches(on_time_path: str, late_path: str, marks_path: str, del
             watermark = marks.agg(F.max("watermark")).first()[0]
         pickup = F.col("tpep_pickup_datetime")
         late = pickup < F.lit(watermark).cast("timestamp_ntz") if watermark is not None else F.lit(False)
-        tagged = batch.withColumn("_late", F.coalesce(late, F.lit(False))).persist()
-        try:
-            tagged.where(~F.col("_late")).drop("_late").write.mode("overwrite").parquet(
-                f"{on_time_path}/batch={batch_id}"
-            )
-            tagged.where(F.col("_late")).drop("_late").write.mode("overwrite").parquet(f"{late_path}/batch={batch_id}")
-            # A pickup later than now comes from a broken meter clock and moves no watermark.
-            newest = tagged.where(pickup <= F.localtimestamp()).agg(F.max(pickup)).first()[0]
-        finally:
-            tagged.unpersist()
+        late = F.coalesce(late, F.lit(False))
+        # Read twice rather than held in memory, as a backlog may be large.
+        batch.where(~late).write.mode("overwrite").parquet(f"{on_time_path}/batch={batch_id}")
+        batch.where(late).write.mode("overwrite").parquet(f"{late_path}/batch={batch_id}")
+        # Late trips are older than the watermark, so they can't move it.  A pickup
+        # later than now comes from a broken meter clock and moves none either.
+        on_time = spark.read.schema(batch.schema).parquet(f"{on_time_path}/batch={batch_id}")
+        newest = on_time.where(pickup <= F.localtimestamp()).agg(F.max(pickup)).first()[0]
         candidates = [w for w in (watermark, newest and newest - dt.timedelta(seconds=delay_seconds)) if w is not None]
         mark = max(candidates) if candidates else None
         spark.createDataFrame([(batch_id, mark)], "batch_id long, watermark timestamp_ntz").write.mode(

@@ -124,3 +124,24 @@ def test_late_rows_dropped_and_diverted(spark, scratch):
     late = split.where("late").select("tpep_pickup_datetime").collect()
     assert [r[0] for r in late] == [base + dt.timedelta(minutes=1)]
     assert split.where(~F.col("late")).count() == len(first) + 1
+
+
+def test_side_output_holds_no_batch_in_memory(spark, scratch, monkeypatch):
+    import datetime as dt
+
+    def refuse(*_):
+        raise AssertionError("a batch was kept")
+
+    start = dt.datetime(2025, 2, 3, 18, 0)
+    root = os.path.join(scratch, "split_batches")
+    split = streaming._side_output_batches(f"{root}/on_time", f"{root}/late", f"{root}/marks", 3600)
+    batches = [[start, None], [start - dt.timedelta(hours=2), start + dt.timedelta(hours=1)], [start - dt.timedelta(hours=3)]]
+    frames = [spark.createDataFrame([(t,) for t in batch], "tpep_pickup_datetime timestamp_ntz") for batch in batches]
+    monkeypatch.setattr(type(frames[0]), "persist", refuse)
+    for number, frame in enumerate(frames):
+        split(frame, number)
+    late = spark.read.parquet(f"{root}/late")
+    assert sorted(r[0] for r in late.select("tpep_pickup_datetime").collect()) == [batches[2][0], batches[1][0]]
+    assert spark.read.parquet(f"{root}/on_time").count() == 3
+    marks = spark.read.parquet(f"{root}/marks").orderBy("batch_id").collect()
+    assert [r["watermark"] for r in marks] == [start - dt.timedelta(hours=1), start, start]
