@@ -35,7 +35,7 @@ from taxilens import config
 from taxilens.config import TABLE_PROFILE
 from taxilens.functions import pickup_month
 from taxilens.plans.datasets import enriched_trips
-from taxilens.sinks.files import list_subfolders, path_exists
+from taxilens.sinks.files import list_subfolders, path_exists, write_partitioned
 from taxilens.sinks.releases import ReleaseStore
 
 LOAD = "load"
@@ -99,7 +99,7 @@ def write_load(df: DataFrame, root: str, load_id: str) -> str:
     Each task writes the months it holds; no shuffle gathers a month.
     """
     path = _load_path(root, load_id)
-    df.withColumn(MONTH, pickup_month()).write.mode("overwrite").partitionBy(MONTH).parquet(path)
+    write_partitioned(df.withColumn(MONTH, pickup_month()), path, MONTH, mode="overwrite")
     return path
 
 

@@ -38,6 +38,25 @@ def overwrite_single_file(df: DataFrame, path: str) -> str:
     return path
 
 
+# More folders than this make a task sort the rest of its rows by folder.
+OPEN_FOLDERS = 200
+
+
+def write_partitioned(df: DataFrame, path: str, *partition_by: str, mode: str = "errorifexists", **options: object) -> None:
+    """Write Parquet folders by the values of some columns, without sorting or shuffling the rows.
+
+    Each task keeps a file open in every folder that it meets.  Otherwise it
+    would hold and sort all its rows to write one folder after the other.
+    """
+    conf, setting = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(setting)
+    conf.set(setting, OPEN_FOLDERS)
+    try:
+        df.write.options(**options).partitionBy(*partition_by).parquet(path, mode=mode)
+    finally:
+        conf.set(setting, before)
+
+
 def dated_snapshot_path(root: str, report: str, run_date: dt.date) -> str:
     """``root/report/YYYY-MM-DD/report.parquet``."""
     return f"{root.rstrip('/')}/{report}/{run_date.isoformat()}/{report}.parquet"
