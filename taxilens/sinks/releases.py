@@ -15,7 +15,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taxilens.sinks.files import _fs_path, list_subfolders, path_exists
+from taxilens.sinks.files import _fs_path, list_subfolders, path_exists, write_partitioned
 from taxilens.sinks.tables import _quote, create_namespace
 
 # Folders of each load, by table.
@@ -64,7 +64,7 @@ class ReleaseStore:
             if path_exists(self.spark, f"{self.root}/{steps}/{name}/_SUCCESS"):
                 return f"{steps}/{name}"
         folder = f"{steps}/{len(tries)}"
-        df.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
+        write_partitioned(df, f"{self.root}/{folder}", *partition_by)
         return folder
 
     def commit(self, after: Release, folders: Folders) -> Release:
