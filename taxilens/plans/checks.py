@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from taxilens import config
 from taxilens.functions import duration_minutes, pickup_date
+from taxilens.operators.matching import flag_candidates
 from taxilens.operators.prepare import validity_checks
 from taxilens.sinks.releases import ReleaseStore
 
@@ -128,12 +129,13 @@ def duplicate_trip_report(feeds: dict[str, DataFrame]) -> DataFrame:
 def repeated_rows(feeds: DataFrame, label: str) -> DataFrame:
     """Rows that occur more than once under one ``label``, with their number of ``copies``.
 
-    Row hashes are counted first; whole rows are compared only where a hash repeats.
+    Row hashes are counted first; only rows whose hash may repeat are shuffled and compared.
     """
     rows = feeds.withColumn("_hash", F.xxhash64(label, *config.FEED_COLUMNS))
-    repeated = rows.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash")
+    repeated = rows.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
     return (
-        rows.join(repeated, "_hash", "left_semi")
+        flag_candidates(rows, repeated)
+        .where("_candidate")
         .groupBy(label, *config.FEED_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
