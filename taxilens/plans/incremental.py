@@ -34,6 +34,7 @@ from pyspark.sql.types import StructType
 from taxilens import config
 from taxilens.config import TABLE_PROFILE
 from taxilens.functions import pickup_month
+from taxilens.operators.matching import flag_candidates
 from taxilens.plans.datasets import enriched_trips
 from taxilens.sinks.files import list_subfolders, path_exists, write_partitioned
 from taxilens.sinks.releases import ReleaseStore
@@ -103,6 +104,18 @@ def write_load(df: DataFrame, root: str, load_id: str) -> str:
     return path
 
 
+def _with_equal_rows(delivery: DataFrame, stored: DataFrame) -> DataFrame:
+    """The delivery and every stored row that may equal one of its rows, told apart by ``_stored``.
+
+    The rest of the store is left out where it is read, before any shuffle.
+    """
+    tagged = delivery.select(*stored.columns).withColumn("_stored", F.lit(False)).unionByName(
+        stored.withColumn("_stored", F.lit(True))
+    )
+    hashed = tagged.withColumn("_hash", F.xxhash64(*stored.columns))
+    return flag_candidates(hashed, hashed.where(~F.col("_stored"))).where("_candidate")
+
+
 def new_delivery_rows(delivery: DataFrame, stored: DataFrame) -> DataFrame:
     """Distinct delivery rows equal to no stored row (nulls equal).
 
@@ -111,20 +124,10 @@ def new_delivery_rows(delivery: DataFrame, stored: DataFrame) -> DataFrame:
     stored row by its value, so a row repeated across a third of the store
     would land in one task.  Grouping by the row collapses repeats on each
     partition before the single shuffle, and grouping treats nulls (and NaN)
-    as equal, as whole-row equality requires.  Only stored rows that share
-    their pickup time and zone with a delivery row can be equal to one, so the
-    rest of the store stays out of the shuffle.
+    as equal, as whole-row equality requires.  Stored rows that can't equal a
+    delivery row stay out of the shuffle.
     """
-    columns = stored.columns
-    keys = delivery.select(
-        F.col("tpep_pickup_datetime").alias("_pickup"), F.col("PULocationID").alias("_zone")
-    ).distinct()
-    same = F.col("tpep_pickup_datetime").eqNullSafe(F.col("_pickup")) & F.col("PULocationID").eqNullSafe(F.col("_zone"))
-    stored = stored.join(keys, same, "left_semi")
-    tagged = delivery.select(*columns).withColumn("_stored", F.lit(False)).unionByName(
-        stored.withColumn("_stored", F.lit(True))
-    )
-    seen = tagged.groupBy(*columns).agg(F.max("_stored").alias("_seen"))
+    seen = _with_equal_rows(delivery, stored).groupBy(*stored.columns).agg(F.max("_stored").alias("_seen"))
     return seen.where(~F.col("_seen")).drop("_seen")
 
 
@@ -302,18 +305,16 @@ def late_delivery_summary(stored: DataFrame, delivery: DataFrame, source: str) -
     One row: the delivery's rows, its distinct rows, rows resent (equal to a
     stored row), distinct rows that are new, repeats inside the delivery, and
     its pickup range with the count of pickups before the reporting period.
-    One aggregation keyed by the row over both sides, then one small total.
+    One aggregation keyed by the row over the delivery and the stored rows that
+    may equal one of its rows, then one small total.
     """
-    columns = stored.columns
-    tagged = delivery.select(*columns).withColumn("_in_delivery", F.lit(1)).unionByName(
-        stored.withColumn("_in_delivery", F.lit(0))
-    )
     per_row = (
-        tagged.groupBy(*columns)
-        .agg(F.sum("_in_delivery").alias("_copies"), F.min("_in_delivery").alias("_stored_flag"))
+        _with_equal_rows(delivery, stored)
+        .groupBy(*stored.columns)
+        .agg(F.count_if(~F.col("_stored")).alias("_copies"), F.max("_stored").alias("_stored_too"))
         .where(F.col("_copies") > 0)
     )
-    stored_too = F.col("_stored_flag") == 0
+    stored_too = F.col("_stored_too")
     start = F.lit(config.PERIOD_START).cast("timestamp_ntz")
     return per_row.agg(
         F.lit(source).alias("source"),
