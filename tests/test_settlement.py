@@ -52,3 +52,12 @@ def test_a_record_may_repeat_any_number_of_times(spark):
     rows = trip.crossJoin(spark.range(many + 5)).drop("id").unionByName(refund.crossJoin(spark.range(5)).drop("id"))
     assert [(r["unmatched_refund"], r["count"]) for r in settle_refunds(rows).groupBy("unmatched_refund").count().collect()] == [(False, many)]
     assert settle_refunds(trip.limit(0)).isEmpty()
+
+
+def test_no_negative_zero_is_left(spark):
+    row = dict.fromkeys(AMOUNTS, -0.0)
+    trips = [{**row, "total_amount": total} for total in (None, 0.0, 5.0, -7.0)]
+    schema = ", ".join(f"{c} double" for c in AMOUNTS)
+    found = settle_refunds(spark.createDataFrame([tuple(t[c] for c in AMOUNTS) for t in trips], schema)).collect()
+    assert len(found) == 4
+    assert not any(str(r[c]) == "-0.0" for r in found for c in AMOUNTS)
