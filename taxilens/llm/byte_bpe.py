@@ -29,6 +29,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 CACHED_MATCHES = 150_000
 CACHED_LENGTH = 64
+# Results are handed on after so much text: ids and decoded bytes take several times its memory.
+RESULT_TEXT_BYTES = 1 << 20
 # One printable character for each byte value, clear of white space and controls.
 BYTE_CHARACTERS = "".join(chr(0x4E00 + b) for b in range(256))
 
@@ -159,7 +161,7 @@ def _encoded(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = ByteBpe(tokens.value)
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", RESULT_TEXT_BYTES):
                 counts, columns = [], [[] for _ in results]
                 for text in part.column("text").to_pylist():
                     ids = bpe.encode(text or "")
