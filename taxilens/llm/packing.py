@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from uuid import uuid4
 
@@ -21,7 +22,7 @@ import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, normalizers
 
 from taxilens.llm.terms import SPACED_WORDS, term_lists
 from taxilens.llm.words import text_slices
@@ -32,6 +33,11 @@ SEQUENCE_LENGTH = 4096
 END_ID = 2
 REMEMBERED_WORDS = 500_000
 WORDS_AT_ONCE = 500_000
+# Latin and Cyrillic without white space, format characters and combining marks:
+# normalising such a word only lowers each character.
+PLAIN_WORD = re.compile("[!-~\u00a1-\u00ac\u00ae-\u02ff\u0400-\u0482\u048a-\u052f]+")
+# Stands between the ids of two words; no id has a fourth byte of 255.
+WORD_END = b"\xff" * 4
 
 
 def default_tokenizer_path() -> str:
@@ -43,7 +49,7 @@ class WordEncoder:
     """Ids of texts by a tokenizer that lowers case and never joins what white space or its split pattern parts.
 
     Such a tokenizer gives a word the same ids in every text, so each new word
-    is encoded once, and one of printable ASCII is put together from parts seen
+    is encoded once, and one of Latin or Cyrillic is put together from parts seen
     in other words.  Ids are bytes: little-endian unsigned 32-bit integers.
     """
 
@@ -51,10 +57,11 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         # Strings of special tokens within a text are ordinary text.
         self.tokenizer.encode_special_tokens = True
-        self.plain = Tokenizer(self.tokenizer.model)
-        self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.model = self.tokenizer.model
+        # The model knows each byte as a printable character.
+        self.spell = normalizers.ByteLevel().normalize_str
         split = json.loads(tokenizer)["pre_tokenizer"]["pretokenizers"][0]
-        self.find_parts = regex.compile(split["pattern"]["Regex"]).findall
+        self.find_parts = regex.compile(split["pattern"]["Regex"] + "|\n").findall
         self.words: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
@@ -76,17 +83,28 @@ class WordEncoder:
         for remembered in (self.words, self.parts):
             if len(remembered) > REMEMBERED_WORDS:
                 remembered.clear()
-        new = [word.decode() for word in set().union(*(words for _, words in lists)).difference(self.words)]
-        plain = {word: self.find_parts(word.lower()) for word in new if word.isascii() and word.isprintable()}
-        _encode_new(self.plain, set().union(*plain.values()).difference(self.parts), self.parts)
-        for word, parts in plain.items():
-            self.words[word.encode()] = b"".join(map(self.parts.__getitem__, parts))
-        other: dict[str, bytes] = {}
-        _encode_new(self.tokenizer, [word for word in new if word not in plain], other)
-        self.words.update((word.encode(), ids) for word, ids in other.items())
+        new = b"\n".join(set().union(*(words for _, words in lists)).difference(self.words)).decode().split("\n")
+        plain = list(filter(PLAIN_WORD.fullmatch, new))
+        parts = self.find_parts("\n".join(plain).lower())
+        self.parts["\n"] = WORD_END
+        self._encode_parts(list(set(parts).difference(self.parts)))
+        ids = b"".join(map(self.parts.__getitem__, parts)).split(WORD_END)
+        self.words.update(zip(map(str.encode, plain), ids))
+        other = list(set(new).difference(plain)) if len(plain) < len(new) else []
+        for word, encoded in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+            self.words[word.encode()] = _packed(encoded.ids)
         for row, words in lists:
             found[row].append(b"".join(map(self.words.__getitem__, words)))
 
+    def _encode_parts(self, parts: list[str]) -> None:
+        spelled = self.spell("\n".join(parts)).split(self.spell("\n"))
+        for part, letters in zip(parts, spelled):
+            self.parts[part] = _packed([token.id for token in self.model.tokenize(letters)])
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
 
 @lru_cache(maxsize=1)
 def _worker_encoder(tokenizer: str) -> WordEncoder:
@@ -94,12 +112,6 @@ def _worker_encoder(tokenizer: str) -> WordEncoder:
     return WordEncoder(tokenizer)
 
 
-def _encode_new(tokenizer: Tokenizer, texts: Iterable[str], ids: dict[str, bytes]) -> None:
-    texts = list(texts)
-    found = tokenizer.encode_batch_fast(texts, add_special_tokens=False) if texts else []
-    ids.update((text, struct.pack(f"<{len(e.ids)}I", *e.ids)) for text, e in zip(texts, found))
-
-
 def token_stream(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tokenizer_path: str | None = None, end_id: int = END_ID
 ) -> DataFrame:

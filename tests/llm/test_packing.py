@@ -67,3 +67,26 @@ def test_words_are_encoded_as_within_whole_texts():
     assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [
         e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)
     ]
+
+
+def test_accented_words_are_put_together_from_known_parts():
+    with open(packing.default_tokenizer_path(), encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    encoder.encode(["été naïve дом , '".encode()])
+    known = set(encoder.parts)
+    assert {"été", "naïve", "дом"} <= known
+    text = "Été,NAÏVE 'Дом,été"
+    (found,) = encoder.encode([text.encode()])
+    assert set(encoder.parts) == known
+    assert np.frombuffer(found, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_every_plain_character_is_encoded_as_within_whole_texts():
+    plain = [chr(c) for c in range(0x600) if packing.PLAIN_WORD.fullmatch(chr(c))]
+    texts = [text for c in plain for text in (c, f"A{c}b", f"1{c}{c}", f"'{c}!", f"ж{c}İ")]
+    with open(packing.default_tokenizer_path(), encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    found = encoder.encode([text.encode() for text in texts])
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [
+        e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    ]
